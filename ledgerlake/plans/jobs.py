@@ -10,12 +10,16 @@ midnight after the replicated period (changes run from 2024-01-01 to
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.clock import as_of_date, now_timestamp
-from ledgerlake.operators import cdc
-from ledgerlake.plans import marts, portfolio
+from ledgerlake.functions.rules import ACCOUNT_TYPES
+from ledgerlake.operators import cdc, profile, quality, sketches
+from ledgerlake.plans import loads, marts, portfolio
+from ledgerlake.plans.loads import create_lake_tables
+from ledgerlake.sources.lake import Lake, shared_root, unique_name
 from ledgerlake.sources.replicas import read_replica
-from ledgerlake.sources.schemas import BY_NAME, ENTITIES
+from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, ENTITIES, TRANSACTIONS
 
 REPORT_DATE = "2024-07-01"
 REPORT_TIME = "2024-07-01T00:00:00+00:00"
@@ -143,4 +147,241 @@ def run_orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return portfolio.orphan_rows(gold_entities(spark, raw_dir))
 
 
-ALL_ENTITIES = ENTITIES
+
+# --- silver loads, gold refreshes and the lake refresh ----------------------
+#
+# These jobs write.  Each run creates its own lake (a catalog database and a
+# folder) under the session's shared checkpoint folder, so runs never collide.
+
+
+def _silver_load(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    entity = BY_NAME[name]
+    lake = Lake.fresh(spark, f"silver_{name}")
+    lake.create_table(entity.silver_name, entity.silver_schema)
+    loads.incremental_load(lake, read_replica(spark, raw_dir, entity), entity)
+    return lake.read(entity.silver_name)
+
+
+def run_silver_load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the customers replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "customers")
+
+
+def run_silver_load_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the accounts replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "accounts")
+
+
+def run_silver_load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the transactions replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "transactions")
+
+
+def run_silver_load_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the loans replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "loans")
+
+
+def run_silver_load_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the credit cards replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "credit_cards")
+
+
+def run_silver_load_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incremental load of the customer interactions replica into an empty silver table."""
+    return _silver_load(spark, raw_dir, "customer_interactions")
+
+
+def run_silver_rerun_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Two incremental loads of the same accounts replica, as after a restart."""
+    lake = Lake.fresh(spark, "silver_rerun")
+    lake.create_table(ACCOUNTS.silver_name, ACCOUNTS.silver_schema)
+    raw = read_replica(spark, raw_dir, ACCOUNTS)
+    loads.incremental_load(lake, raw, ACCOUNTS)
+    loads.incremental_load(lake, raw, ACCOUNTS)
+    return lake.read(ACCOUNTS.silver_name)
+
+
+def _gold_refresh(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    entity = BY_NAME[name]
+    lake = Lake.fresh(spark, f"gold_{name}")
+    create_lake_tables(lake, [entity])
+    loads.incremental_load(lake, read_replica(spark, raw_dir, entity), entity)
+    loads.refresh_gold(lake, entity)
+    return lake.read(entity.name)
+
+
+def run_gold_refresh_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold customers from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "customers")
+
+
+def run_gold_refresh_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold accounts from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "accounts")
+
+
+def run_gold_refresh_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold transactions from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "transactions")
+
+
+def run_gold_refresh_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold loans from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "loans")
+
+
+def run_gold_refresh_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold credit cards from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "credit_cards")
+
+
+def run_gold_refresh_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of gold customer interactions from its first-loaded silver table."""
+    return _gold_refresh(spark, raw_dir, "customer_interactions")
+
+
+def run_bank_refresh(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
+    """End-to-end first run on an empty lake; returns the rows of every table written."""
+    lake = Lake.fresh(spark, "bank")
+    raws = {e.name: read_replica(spark, raw_dir, e) for e in ENTITIES}
+    return loads.bank_refresh(lake, raws, as_of, now).tables
+
+
+def run_seed_smoke_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Create the twelve lake tables and append ten raw rows to each."""
+    lake = Lake.fresh(spark, "seeded")
+    create_lake_tables(lake)
+    raws = {e.name: read_replica(spark, raw_dir, e) for e in ENTITIES}
+    return loads.seed_tables(lake, raws, 10)
+
+
+def _upsert(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    entity = BY_NAME[name]
+    lake = Lake.fresh(spark, f"current_{name}")
+    return loads.upsert_load(lake, read_replica(spark, raw_dir, entity), entity, entity.silver_name)
+
+
+def run_silver_upsert_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the customers replica into a current-state table."""
+    return _upsert(spark, raw_dir, "customers")
+
+
+def run_silver_upsert_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the accounts replica into a current-state table."""
+    return _upsert(spark, raw_dir, "accounts")
+
+
+def run_silver_upsert_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the transactions replica into a current-state table."""
+    return _upsert(spark, raw_dir, "transactions")
+
+
+def _daily(spark: SparkSession, raw_dir: str, entity) -> tuple[DataFrame, DataFrame]:
+    raw = read_replica(spark, raw_dir, entity)
+    store = f"{shared_root(spark)}/{unique_name('daily_' + entity.name)}"
+    return raw, loads.daily_loads(spark, raw, entity, store)
+
+
+def run_silver_daily_loads_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One accounts load per arrival day; the silver table after the last day."""
+    return _daily(spark, raw_dir, ACCOUNTS)[1]
+
+
+def run_silver_daily_loads_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One transactions load per arrival day; the silver table after the last day."""
+    return _daily(spark, raw_dir, TRANSACTIONS)[1]
+
+
+def run_late_rows_skipped_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Live transaction versions the daily loads never stored, for replay."""
+    raw, silver = _daily(spark, raw_dir, TRANSACTIONS)
+    return loads.skipped_versions(raw, silver, TRANSACTIONS, ["account_id", "amount"])
+
+
+def run_silver_reconciliation_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Classify every account of the replica against the daily-loaded silver table."""
+    raw, silver = _daily(spark, raw_dir, ACCOUNTS)
+    return loads.reconcile(raw, silver, ACCOUNTS)
+
+
+def run_cdc_load_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dry run of the next load of every entity after a first load."""
+    plan = None
+    for e in ENTITIES:
+        part = loads.load_plan(read_replica(spark, raw_dir, e), e)
+        plan = part if plan is None else plan.unionByName(part)
+    return plan
+
+
+# --- data tests on silver accounts ------------------------------------------
+
+
+def _silver_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cdc.first_load(read_replica(spark, raw_dir, ACCOUNTS), ACCOUNTS)
+
+
+def run_accounts_quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five declared tests on silver accounts, with failure counts and status."""
+    return quality.run_checks(_silver_accounts(spark, raw_dir), loads.ACCOUNT_CHECKS)
+
+
+def run_check_unique_account_id(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_unique(_silver_accounts(spark, raw_dir), "account_id")
+
+
+def run_check_not_null_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_not_null(_silver_accounts(spark, raw_dir), ["account_id", "customer_id", "open_date"])
+
+
+def run_check_account_type_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_accepted_values(_silver_accounts(spark, raw_dir), "account_type", ACCOUNT_TYPES)
+
+
+# --- replica profile and approximate reports --------------------------------
+
+
+def run_raw_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One profile row per raw replica: keys, tombstones, NULL fields, repeats, versions, late rows."""
+    out = None
+    for e in ENTITIES:
+        part = profile.profile_replica(read_replica(spark, raw_dir, e), e)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _gold_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return gold_entities(spark, raw_dir, ("transactions",))["transactions"]
+
+
+def run_approx_daily_active_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per booking day: exact rows and estimated distinct accounts (exact when under 100)."""
+    tx = _gold_transactions(spark, raw_dir).where(F.col("transaction_date").isNotNull())
+    days = tx.select(F.to_date("transaction_date").alias("booking_date"), "account_id")
+    est = sketches.approx_distinct(days, ["booking_date"], "account_id")
+    return est.select("booking_date", F.col("rows").alias("transaction_rows"), F.col("distinct").alias("active_accounts"))
+
+
+def run_approx_balance_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per stored account type: balance count and approximate 50th, 90th and 99th percentiles."""
+    accounts = gold_entities(spark, raw_dir, ("accounts",))["accounts"]
+    q = sketches.approx_quantiles(accounts, ["account_type"], "balance", [0.5, 0.9, 0.99])
+    return q.select(
+        "account_type", F.col("values").alias("balances"), F.col("q0").alias("p50"),
+        F.col("q1").alias("p90"), F.col("q2").alias("p99"),
+    )
+
+
+def run_approx_account_transaction_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per account: exact rows and estimated distinct transactions (exact when under 100)."""
+    tx = _gold_transactions(spark, raw_dir).where(F.col("account_id").isNotNull())
+    est = sketches.approx_distinct(tx, ["account_id"], "transaction_id")
+    return est.select("account_id", F.col("rows").alias("transaction_rows"), F.col("distinct").alias("transactions"))
+
+
+def run_approx_top_descriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 most frequent normalised transaction descriptions with estimated counts."""
+    tx = _gold_transactions(spark, raw_dir)
+    key = F.upper(portfolio.normalized_text(F.col("description")))
+    top = sketches.frequent_items(tx, key, 20)
+    return top.select("rank", F.col("key").alias("description_key"), "approx_count")
