@@ -148,7 +148,8 @@ def dormant_accounts(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
     )
 
 
-def _flows(amount: Column = F.col("amount")) -> list[Column]:
+def _flows(amount_column: str = "amount") -> list[Column]:
+    amount = F.col(amount_column)
     credits = F.sum(F.when(amount > 0, amount).otherwise(F.lit(0.0)))
     debits = F.sum(F.when(amount < 0, -amount).otherwise(F.lit(0.0)))
     return [credits.alias("total_credits"), debits.alias("total_debits"), (credits - debits).alias("net_flow")]
