@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.clock import as_of_date, now_timestamp
 from ledgerlake.functions.rules import ACCOUNT_TYPES
 from ledgerlake.operators import cdc, profile, quality, sketches
-from ledgerlake.plans import loads, marts, portfolio
+from ledgerlake.plans import credit_model, loads, marts, portfolio
 from ledgerlake.plans.loads import create_lake_tables
 from ledgerlake.sources.lake import Lake, shared_root, unique_name
 from ledgerlake.sources.replicas import read_replica
 from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, ENTITIES, TRANSACTIONS
+from ledgerlake.streaming import replicas as streams
 
 REPORT_DATE = "2024-07-01"
 REPORT_TIME = "2024-07-01T00:00:00+00:00"
@@ -385,3 +386,49 @@ def run_approx_top_descriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
     key = F.upper(portfolio.normalized_text(F.col("description")))
     top = sketches.frequent_items(tx, key, 20)
     return top.select("rank", F.col("key").alias("description_key"), "approx_count")
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/{unique_name(name)}"
+
+
+def run_stream_merge_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the accounts replica, read as a stream, into a current-state table."""
+    root = _stream_root(spark, "stream_merge_accounts")
+    return streams.merge_replica_stream(spark, streams.replica_source(raw_dir, ACCOUNTS), ACCOUNTS, root)
+
+
+def run_stream_merge_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the transactions replica, read as a stream, into a current-state table."""
+    root = _stream_root(spark, "stream_merge_transactions")
+    return streams.merge_replica_stream(spark, streams.replica_source(raw_dir, TRANSACTIONS), TRANSACTIONS, root)
+
+
+def run_stream_silver_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The incremental silver load on each micro-batch of the transactions stream."""
+    root = _stream_root(spark, "stream_silver_transactions")
+    return streams.load_replica_stream(spark, streams.replica_source(raw_dir, TRANSACTIONS), TRANSACTIONS, root)
+
+
+def run_stream_account_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running per-account transaction totals from the transactions stream."""
+    root = _stream_root(spark, "stream_account_totals")
+    return streams.account_totals_stream(spark, streams.replica_source(raw_dir, TRANSACTIONS), root)
+
+
+def run_stream_daily_flows_watermarked(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per account and booking day, credit and debit totals behind a three-day watermark."""
+    root = _stream_root(spark, "stream_daily_flows")
+    return streams.daily_flows_stream(spark, streams.replica_source(raw_dir, TRANSACTIONS), root)
+
+
+# --- loan default model ---------------------------------------------------------
+
+
+def run_loan_default_model(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Train on current loans not held out and score held-out loans with a default probability."""
+    current = current_entities(spark, raw_dir, _CUSTOMER_SIDE)
+    return credit_model.loan_default_scores(current, as_of_date(as_of))

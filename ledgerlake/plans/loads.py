@@ -24,7 +24,7 @@ from ledgerlake.functions.rules import ACCOUNT_TYPES
 from ledgerlake.operators import cdc
 from ledgerlake.operators.quality import Check, run_checks
 from ledgerlake.plans import marts
-from ledgerlake.sources.lake import Lake, _hadoop_path, list_names, path_exists, unique_name
+from ledgerlake.sources.lake import Lake, list_names, read_text, unique_name, write_text
 from ledgerlake.sources.schemas import (
     ACCOUNTS,
     DELETED,
@@ -187,22 +187,6 @@ def _micros_of_midnight(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * 86_400_000_000
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _hadoop_path(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 @dataclass
 class DailyLoadState:
     day: dt.date | None
@@ -231,7 +215,7 @@ class DailyLoadStore:
         names = [n for n in list_names(self.spark, f"{self.root}/progress") if n.endswith(".json")]
         if not names:
             return DailyLoadState(None, [])
-        doc = json.loads(_read_text(self.spark, f"{self.root}/progress/{max(names)}"))
+        doc = json.loads(read_text(self.spark, f"{self.root}/progress/{max(names)}"))
         return DailyLoadState(dt.date.fromisoformat(doc["day"]), doc["parts"], doc.get("mark"), doc.get("deleted", 0))
 
     def read(self, parts: list[str]) -> DataFrame:
@@ -247,7 +231,7 @@ class DailyLoadStore:
 
     def complete(self, state: DailyLoadState) -> None:
         doc = {"day": state.day.isoformat(), "parts": state.parts, "mark": state.mark, "deleted": state.rows_deleted}
-        _write_text(self.spark, self._manifest(state.day), json.dumps(doc))
+        write_text(self.spark, self._manifest(state.day), json.dumps(doc))
 
 
 def arrival_days(raw: DataFrame) -> tuple[dt.date, dt.date] | None:
@@ -333,14 +317,14 @@ class DailyMarks:
         out = {}
         for name in list_names(self.spark, self.root):
             if name.startswith("day=") and name.endswith(".json"):
-                doc = json.loads(_read_text(self.spark, f"{self.root}/{name}"))
+                doc = json.loads(read_text(self.spark, f"{self.root}/{name}"))
                 out[int(doc["day_number"])] = int(doc["mark"])
         return out
 
     def record(self, day_number: int, mark: int) -> None:
         day = dt.date(1970, 1, 1) + dt.timedelta(days=day_number)
         doc = {"day": day.isoformat(), "day_number": day_number, "mark": mark}
-        _write_text(self.spark, f"{self.root}/day={day.isoformat()}.json", json.dumps(doc))
+        write_text(self.spark, f"{self.root}/day={day.isoformat()}.json", json.dumps(doc))
 
 
 def daily_marks(
