@@ -141,18 +141,25 @@ def load_result(target: DataFrame, raw: DataFrame, entity: Entity, stats: LoadSt
 _VERSION = "_version"
 
 
-def newest_versions(raw: DataFrame, entity: Entity, deleted_col: str = DELETED) -> DataFrame:
+def newest_versions(
+    raw: DataFrame, entity: Entity, deleted_col: str = DELETED, columns: list[str] | None = None
+) -> DataFrame:
     """Per non-NULL key, its newest version and whether that version is a tombstone.
 
     Only rows with a non-NULL update time and flag are considered.  The newest
     version is the maximum of ``(update time, flag, other columns)``: at equal
     times a tombstone (true) wins over live rows, and among live rows with equal
-    times one is picked deterministically.  This is one hash-partitioned
-    aggregation with map-side partial maxima, so a key with many versions
+    times one is picked deterministically.  This is one aggregation shuffled by
+    key with map-side partial maxima (a struct maximum runs as a sort-based
+    aggregate, which spills rather than failing), so a key with many versions
     costs no more shuffle than any other key, and the result does not depend on
     row order or on how rows are split into batches.
+
+    ``columns`` limits the carried business columns to those a caller needs;
+    ties between versions may then resolve to another row, which the current
+    state allows (any one of the newest rows), and the scan reads less.
     """
-    others = [c for c in entity.business_columns if c != entity.key]
+    others = [c for c in (columns or entity.business_columns) if c != entity.key]
     version = F.struct(
         F.col(UPDATED_AT).alias(UPDATED_AT),
         F.col(deleted_col).alias(DELETED),
@@ -173,17 +180,11 @@ def newest_versions(raw: DataFrame, entity: Entity, deleted_col: str = DELETED)
     )
 
 
-def current_state(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One row per live key: its newest version, business columns and ``updated_at``."""
-    newest = newest_versions(raw, entity)
-    return newest.where(~F.col(DELETED)).select(
-        *entity.business_columns, F.col(UPDATED_AT).alias(LOAD_UPDATED_AT)
-    )
-
-
-def current_entities(raws: dict[str, DataFrame], entities) -> dict[str, DataFrame]:
-    """Current state of several replicas, keyed by entity name, as business columns."""
-    return {e.name: current_state(raws[e.name], e).select(*e.business_columns) for e in entities}
+def current_state(raw: DataFrame, entity: Entity, columns: list[str] | None = None) -> DataFrame:
+    """One row per live key: its newest version, business columns (or ``columns``) and ``updated_at``."""
+    keep = [entity.key] + [c for c in (columns or entity.business_columns) if c != entity.key]
+    newest = newest_versions(raw, entity, columns=keep)
+    return newest.where(~F.col(DELETED)).select(*keep, F.col(UPDATED_AT).alias(LOAD_UPDATED_AT))
 
 
 def arrival_cutoff(raw: DataFrame, before: Column) -> DataFrame:

@@ -33,12 +33,29 @@ def gold_entities(spark: SparkSession, raw_dir: str, names=tuple(BY_NAME)) -> di
     return {n: cdc.gold_from_raw(read_replica(spark, raw_dir, BY_NAME[n]), BY_NAME[n]) for n in names}
 
 
-def current_entities(spark: SparkSession, raw_dir: str, names=tuple(BY_NAME)) -> dict[str, DataFrame]:
-    """Current state (newest live version per key) of each entity, as business columns."""
+# Columns the current-state reports read, per entity; the newest version carries only these.
+_RISK_COLUMNS = {
+    "customers": ["customer_id", "first_name", "last_name", "state"],
+    "accounts": ["account_id", "customer_id", "balance"],
+    "transactions": ["transaction_id", "account_id", "amount"],
+    "loans": ["loan_id", "customer_id", "loan_amount", "interest_rate", "status", "start_date"],
+    "credit_cards": ["card_id", "customer_id", "credit_limit", "current_balance"],
+}
+
+
+def current_entities(
+    spark: SparkSession, raw_dir: str, names=tuple(BY_NAME), columns: dict[str, list[str]] | None = None
+) -> dict[str, DataFrame]:
+    """Current state (newest live version per key) of each entity, as business columns.
+
+    ``columns`` narrows an entity to the columns a report reads, so its scan
+    and shuffle carry nothing else.
+    """
     out = {}
     for n in names:
         e = BY_NAME[n]
-        out[n] = cdc.current_state(read_replica(spark, raw_dir, e), e).select(*e.business_columns)
+        keep = (columns or {}).get(n) or e.business_columns
+        out[n] = cdc.current_state(read_replica(spark, raw_dir, e), e, keep).select(*keep)
     return out
 
 
@@ -103,7 +120,8 @@ def run_customer_risk_rating(spark: SparkSession, raw_dir: str, now=REPORT_TIME)
 
 def run_customer_risk_rating_current(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
     """The risk rating over the current state of every entity instead of gold."""
-    return marts.customer_risk_rating(current_entities(spark, raw_dir, _CUSTOMER_SIDE), now_timestamp(now))
+    current = current_entities(spark, raw_dir, _CUSTOMER_SIDE, _RISK_COLUMNS)
+    return marts.customer_risk_rating(current, now_timestamp(now))
 
 
 # --- portfolio reports ------------------------------------------------------
@@ -127,21 +145,27 @@ def run_account_type_activity(spark: SparkSession, raw_dir: str, as_of=REPORT_DA
 
 
 def run_dormant_accounts_current(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    current = current_entities(spark, raw_dir, ("accounts", "transactions"))
+    columns = {"accounts": ["account_id", "customer_id", "balance"],
+               "transactions": ["transaction_id", "account_id", "transaction_date"]}
+    current = current_entities(spark, raw_dir, ("accounts", "transactions"), columns)
     return portfolio.dormant_accounts(current, as_of_date(as_of))
 
 
+_FLOW_COLUMNS = {"transactions": ["transaction_id", "account_id", "transaction_date", "amount"]}
+
+
 def run_daily_bank_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return portfolio.daily_bank_flows(current_entities(spark, raw_dir, ("transactions",))["transactions"])
+    current = current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)
+    return portfolio.daily_bank_flows(current["transactions"])
 
 
 def run_monthly_account_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return portfolio.monthly_account_flows(current_entities(spark, raw_dir, ("transactions",))["transactions"])
+    current = current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)
+    return portfolio.monthly_account_flows(current["transactions"])
 
 
 def run_channel_interaction_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    current = current_entities(spark, raw_dir, ("customer_interactions",))
-    return portfolio.channel_interaction_summary(current["customer_interactions"])
+    return portfolio.channel_interaction_summary(current_entities(spark, raw_dir, ("customer_interactions",))["customer_interactions"])
 
 
 def run_orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -430,5 +454,5 @@ def run_stream_daily_flows_watermarked(spark: SparkSession, raw_dir: str) -> Dat
 
 def run_loan_default_model(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Train on current loans not held out and score held-out loans with a default probability."""
-    current = current_entities(spark, raw_dir, _CUSTOMER_SIDE)
+    current = current_entities(spark, raw_dir, _CUSTOMER_SIDE, _RISK_COLUMNS)
     return credit_model.loan_default_scores(current, as_of_date(as_of))
