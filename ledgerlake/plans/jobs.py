@@ -73,6 +73,16 @@ def run_customer_360(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=R
     return _publish(spark, df, "customer_360")
 
 
+def run_customer_360_current(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
+    """The customer profile over the current state of every entity: one row per current customer.
+
+    Gold keeps every stored version, so sums over gold count an account once
+    per version; over current state each product counts once.
+    """
+    df = marts.customer_360(current_entities(spark, raw_dir), as_of_date(as_of), now_timestamp(now))
+    return _publish(spark, df, "customer_360_current")
+
+
 def run_account_performance(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
     """Publish the account performance view over gold and return it."""
     gold = gold_entities(spark, raw_dir, ("customers", "accounts", "transactions"))
@@ -302,6 +312,21 @@ def run_silver_upsert_transactions(spark: SparkSession, raw_dir: str) -> DataFra
     return _upsert(spark, raw_dir, "transactions")
 
 
+def run_silver_upsert_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the loans replica into a current-state table."""
+    return _upsert(spark, raw_dir, "loans")
+
+
+def run_silver_upsert_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the credit cards replica into a current-state table."""
+    return _upsert(spark, raw_dir, "credit_cards")
+
+
+def run_silver_upsert_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the customer interactions replica into a current-state table."""
+    return _upsert(spark, raw_dir, "customer_interactions")
+
+
 def _daily(spark: SparkSession, raw_dir: str, entity) -> tuple[DataFrame, DataFrame]:
     raw = read_replica(spark, raw_dir, entity)
     store = f"{shared_root(spark)}/{unique_name('daily_' + entity.name)}"
