@@ -108,7 +108,9 @@ class BucketedTable:
                 return
             stored = self._read_buckets(touched)
             combined = self.combine(stored, rows.drop(_BUCKET)).select(*self.schema.fieldNames())
-            combined.withColumn(_BUCKET, self.bucket_of()).write.mode("overwrite").partitionBy(_BUCKET).parquet(stage)
+            # One task per bucket, so each bucket holds one file per batch.
+            by_bucket = combined.withColumn(_BUCKET, self.bucket_of()).repartition(len(touched), _BUCKET)
+            by_bucket.write.mode("overwrite").partitionBy(_BUCKET).parquet(stage)
         staged = self.spark.read.parquet(stage)
         (
             staged.write.mode("overwrite")
