@@ -100,7 +100,9 @@ class BucketedTable:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         stage = f"{self.root}/_staging/batch={batch_id}"
+        staged_now = False
         if not path_exists(self.spark, f"{stage}/_SUCCESS"):
+            staged_now = True
             rows = batch.select(*self.schema.fieldNames()).withColumn(_BUCKET, self.bucket_of())
             # At most ``buckets`` values: the buckets this batch touches.
             touched = [r[0] for r in rows.select(_BUCKET).distinct().collect()]
@@ -118,7 +120,9 @@ class BucketedTable:
             .partitionBy(_BUCKET)
             .parquet(self.data_dir)
         )
-        remove_own_path(self.spark, stage)
+        # A stage left by an interrupted earlier run is kept; only this run's own is removed.
+        if staged_now:
+            remove_own_path(self.spark, stage)
 
     def _read_buckets(self, buckets: list[int]) -> DataFrame:
         if not path_exists(self.spark, self.data_dir):
