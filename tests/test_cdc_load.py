@@ -123,3 +123,29 @@ def test_upsert_is_idempotent_and_split_independent(spark, scratch_dir):
     merged(split, _raw(spark, rows[4:]))  # the late half first
     parts = merged(split, _raw(spark, rows[:4]))
     assert once == twice == parts == [(1, _naive(4)), (3, _naive(8))]
+
+
+def test_operators_accept_wide_decimal_keys(spark, scratch_dir):
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from ledgerlake.sources.schemas import Entity
+
+    wide = Entity(
+        "ledger_entries",
+        "entry_id",
+        T.StructType([T.StructField("entry_id", T.DecimalType(38, 0)), T.StructField("amount", T.DoubleType())]),
+    )
+    big = Decimal(2**70)
+    rows = [(big, 1.0, BASE, _time(1), False), (big, 2.0, BASE, _time(2), False),
+            (big + 1, 3.0, BASE, _time(1), False), (big + 1, 3.0, BASE, _time(3), True)]
+    raw = spark.createDataFrame(rows, wide.raw_schema)
+    lake = Lake.fresh(spark, "wide", root=scratch_dir)
+    lake.create_table(wide.silver_name, wide.silver_schema)
+    loads.incremental_load(lake, raw, wide)
+    first = sorted(r.ref_pk for r in lake.read(wide.silver_name).collect())
+    assert first == [big, big, big + 1]
+    loads.incremental_load(lake, raw, wide)  # the tombstone of big + 1 now deletes it
+    assert sorted(r.ref_pk for r in lake.read(wide.silver_name).collect()) == [big, big]
+    assert [(r.entry_id, r.amount) for r in cdc.current_state(raw, wide).collect()] == [(big, 2.0)]
