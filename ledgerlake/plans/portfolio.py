@@ -53,16 +53,41 @@ def _risk_frame(gold: dict[str, DataFrame], now: Column) -> DataFrame:
 
 
 def health_risk_matrix(gold: dict[str, DataFrame], now: Column) -> DataFrame:
-    """Customers and customer rows per (health status, risk category) pair."""
-    health = marts.customer_health_status(gold, now).select("customer_id", "customer_health_status")
-    risk = _risk_frame(gold, now).select("customer_id", "risk_category").distinct()
-    # Both labels are constant per customer_id, so one label row per id suffices.
-    per_customer = health.where(F.col("customer_id").isNotNull()).distinct().join(risk, "customer_id")
-    rows = gold["customers"].where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
-    return (
-        per_customer.join(rows, "customer_id")
-        .groupBy("customer_health_status", "risk_category")
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("count").alias("customer_rows"))
+    """Customers and customer rows per (health status, risk category) pair.
+
+    Both labels come from one set of per-customer rollups (loans, cards,
+    contacts, balances), each computed once and joined to the customer rows.
+    """
+    cards = rollups.credit_card_risk(gold["credit_cards"])
+    base = rollups.attach(
+        gold["customers"].select("customer_id").where(F.col("customer_id").isNotNull()),
+        "customer_id",
+        rollups.loan_risk(gold["loans"]),
+        cards,
+        rollups.interaction_metrics(gold["customer_interactions"]),
+        rollups.account_balance(gold["accounts"]),
+    )
+    health = rules.customer_health_status(
+        F.col("total_credit_limit") - F.col("total_credit_balance"),
+        F.col("active_loans"),
+        F.col("total_interactions"),
+    )
+    points = rules.risk_points(
+        F.col("defaulted_loans"),
+        F.col("credit_utilization_pct"),
+        F.col("maxed_out_cards"),
+        F.col("negative_balance_accounts"),
+        F.col("avg_loan_interest_rate"),
+        F.col("total_account_balance"),
+    )
+    labelled = base.select(
+        "customer_id",
+        health.alias("customer_health_status"),
+        rules.risk_category(points).alias("risk_category"),
+    )
+    return labelled.groupBy("customer_health_status", "risk_category").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("customer_rows"),
     )
 
 
