@@ -97,34 +97,41 @@ def run_customer_risk_profile(spark: SparkSession, raw_dir: str, now=REPORT_TIME
 
 
 def run_customer_product_summary(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per gold customer row: product rollups, tenure and credit utilisation."""
     return marts.customer_product_summary(gold_entities(spark, raw_dir), as_of_date(as_of))
 
 
 def run_customer_health_status(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """Per gold customer row: health label from credit, loans and contacts before NULLs become 0."""
     gold = gold_entities(spark, raw_dir, ("customers", "loans", "credit_cards", "customer_interactions"))
     return marts.customer_health_status(gold, now_timestamp(now))
 
 
 def run_account_transaction_summary(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per gold account id: transaction volume, statistics, flows and the last 30 days."""
     gold = gold_entities(spark, raw_dir, ("accounts", "transactions"))
     return marts.account_transaction_summary(gold, as_of_date(as_of))
 
 
 def run_account_activity_labels(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per gold account row: idle days, activity status, balance band and volatility band."""
     gold = gold_entities(spark, raw_dir, ("accounts", "transactions"))
     return marts.account_activity_labels(gold, as_of_date(as_of))
 
 
 def run_account_value_score(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per gold account row: age, daily rates and the 15-to-100 value score."""
     gold = gold_entities(spark, raw_dir, ("accounts", "transactions"))
     return marts.account_value_score(gold, as_of_date(as_of))
 
 
 def run_customer_risk_indicators(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per gold customer row: the loan, card, balance and transaction risk indicators."""
     return marts.customer_risk_indicators(gold_entities(spark, raw_dir, _CUSTOMER_SIDE))
 
 
 def run_customer_risk_rating(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """Per gold customer row: capped risk score, category, red flags and credit advice."""
     return marts.customer_risk_rating(gold_entities(spark, raw_dir, _CUSTOMER_SIDE), now_timestamp(now))
 
 
@@ -138,23 +145,28 @@ def run_customer_risk_rating_current(spark: SparkSession, raw_dir: str, now=REPO
 
 
 def run_health_risk_matrix(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """Customers and customer rows per (health status, risk category) pair."""
     return portfolio.health_risk_matrix(gold_entities(spark, raw_dir), now_timestamp(now))
 
 
 def run_state_risk_summary(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """Per stored state: customers per risk category, mean score and loan exposure."""
     return portfolio.state_risk_summary(gold_entities(spark, raw_dir, _CUSTOMER_SIDE), now_timestamp(now))
 
 
 def run_top_risk_customers(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """The 100 riskiest customers by score, then loan exposure, then id."""
     return portfolio.top_risk_customers(gold_entities(spark, raw_dir, _CUSTOMER_SIDE), now_timestamp(now))
 
 
 def run_account_type_activity(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per stored account type and activity status: rows, accounts and balance."""
     gold = gold_entities(spark, raw_dir, ("accounts", "transactions"))
     return portfolio.account_type_activity(gold, as_of_date(as_of))
 
 
 def run_dormant_accounts_current(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Current funded accounts idle for over 90 days or never used, for follow-up."""
     columns = {"accounts": ["account_id", "customer_id", "balance"],
                "transactions": ["transaction_id", "account_id", "transaction_date"]}
     current = current_entities(spark, raw_dir, ("accounts", "transactions"), columns)
@@ -165,20 +177,24 @@ _FLOW_COLUMNS = {"transactions": ["transaction_id", "account_id", "transaction_d
 
 
 def run_daily_bank_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per booking day over current transactions: volume, active accounts and flows."""
     current = current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)
     return portfolio.daily_bank_flows(current["transactions"])
 
 
 def run_monthly_account_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per account and calendar month over current transactions: statement totals."""
     current = current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)
     return portfolio.monthly_account_flows(current["transactions"])
 
 
 def run_channel_interaction_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per normalised contact channel and month: interactions, customers, noted ones."""
     return portfolio.channel_interaction_summary(current_entities(spark, raw_dir, ("customer_interactions",))["customer_interactions"])
 
 
 def run_orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per child-parent link of the gold tables: NULL and unmatched references."""
     return portfolio.orphan_rows(gold_entities(spark, raw_dir))
 
 
@@ -377,14 +393,17 @@ def run_accounts_quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_check_unique_account_id(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Account ids held by more than one silver accounts row."""
     return quality.check_unique(_silver_accounts(spark, raw_dir), "account_id")
 
 
 def run_check_not_null_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver accounts rows breaking a not-null test, once per broken test."""
     return quality.check_not_null(_silver_accounts(spark, raw_dir), ["account_id", "customer_id", "open_date"])
 
 
 def run_check_account_type_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Account types outside the accepted set, with their row counts."""
     return quality.check_accepted_values(_silver_accounts(spark, raw_dir), "account_type", ACCOUNT_TYPES)
 
 
