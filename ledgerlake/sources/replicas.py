@@ -12,11 +12,18 @@ class SchemaMismatch(ValueError):
     """A replica or input frame does not have the declared columns."""
 
 
-def _type_matches(declared: T.DataType, actual: T.DataType) -> bool:
-    return declared == actual
+_TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
 
-def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
+def _type_matches(declared: T.DataType, actual: T.DataType, lenient_timestamps: bool = False) -> bool:
+    if declared == actual:
+        return True
+    # Whether a zone-less Parquet timestamp reads as TIMESTAMP or TIMESTAMP_NTZ is a
+    # session setting; the declared schema decides when the file is read.
+    return lenient_timestamps and isinstance(declared, _TIMESTAMPS) and isinstance(actual, _TIMESTAMPS)
+
+
+def conform(df: DataFrame, schema: T.StructType, what: str, lenient_timestamps: bool = False) -> DataFrame:
     """Return ``df`` with exactly the declared columns, in declared order.
 
     Columns are matched by name.  A missing column, an unexpected column or a
@@ -30,7 +37,7 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     wrong = [
         f"{n} ({actual[n].simpleString()} instead of {declared[n].simpleString()})"
         for n in declared
-        if n in actual and not _type_matches(declared[n], actual[n])
+        if n in actual and not _type_matches(declared[n], actual[n], lenient_timestamps)
     ]
     if missing or extra or wrong:
         raise SchemaMismatch(
@@ -45,9 +52,14 @@ def replica_path(raw_dir: str, entity: Entity) -> str:
 
 
 def read_replica(spark: SparkSession, raw_dir: str, entity: Entity) -> DataFrame:
-    """Read one raw replica and check it against the entity's declared schema."""
-    df = spark.read.parquet(replica_path(raw_dir, entity))
-    return conform(df, entity.raw_schema, entity.replica_name)
+    """Read one raw replica and check it against the entity's declared schema.
+
+    The file's own schema is checked first (a missing, extra or mistyped
+    column fails), then the file is read with the declared schema.
+    """
+    path = replica_path(raw_dir, entity)
+    conform(spark.read.parquet(path), entity.raw_schema, entity.replica_name, lenient_timestamps=True)
+    return spark.read.schema(entity.raw_schema).parquet(path)
 
 
 def read_replicas(spark: SparkSession, raw_dir: str, entities=ENTITIES) -> dict[str, DataFrame]:

@@ -149,3 +149,23 @@ def test_operators_accept_wide_decimal_keys(spark, scratch_dir):
     loads.incremental_load(lake, raw, wide)  # the tombstone of big + 1 now deletes it
     assert sorted(r.ref_pk for r in lake.read(wide.silver_name).collect()) == [big, big]
     assert [(r.entry_id, r.amount) for r in cdc.current_state(raw, wide).collect()] == [(big, 2.0)]
+
+
+def test_replica_schema_is_enforced(spark, scratch_dir):
+    from ledgerlake.sources.replicas import SchemaMismatch, read_replica
+
+    good = _raw(spark, [(1, 1, L)])
+    good.write.parquet(f"{scratch_dir}/ok/rep_accounts.parquet")
+    assert read_replica(spark, f"{scratch_dir}/ok", ACCOUNTS).count() == 1
+    good.drop("balance").write.parquet(f"{scratch_dir}/missing/rep_accounts.parquet")
+    good.withColumn("extra", _one()).write.parquet(f"{scratch_dir}/extra/rep_accounts.parquet")
+    good.withColumn("balance", good["balance"].cast("string")).write.parquet(f"{scratch_dir}/typed/rep_accounts.parquet")
+    for folder in ("missing", "extra", "typed"):
+        with pytest.raises(SchemaMismatch):
+            read_replica(spark, f"{scratch_dir}/{folder}", ACCOUNTS)
+
+
+def _one():
+    from pyspark.sql import functions as F
+
+    return F.lit(1)
