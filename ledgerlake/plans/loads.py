@@ -87,7 +87,7 @@ def upsert_load(lake: Lake, raw: DataFrame, entity: Entity, table: str) -> DataF
     returned frame shows live keys only.  Merging is a maximum per key, hence
     idempotent and independent of how rows are split into batches.
     """
-    state_schema = _state_schema(entity)
+    state_schema = entity.state_schema
     if not lake.has_table(table):
         lake.create_table(table, state_schema)
     stored = lake.read(table)
@@ -97,15 +97,6 @@ def upsert_load(lake: Lake, raw: DataFrame, entity: Entity, table: str) -> DataF
     return current_view(lake.read(table), entity)
 
 
-def _state_schema(entity: Entity):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        list(entity.business.fields)
-        + [T.StructField(UPDATED_AT, T.TimestampType()), T.StructField(DELETED, T.BooleanType())]
-    )
-
-
 def current_view(state: DataFrame, entity: Entity) -> DataFrame:
     """Live rows of a current-state table: business columns and ``updated_at``."""
     return state.where(~F.col(DELETED)).select(*entity.business_columns, F.col(UPDATED_AT).alias(LOAD_UPDATED_AT))
@@ -528,7 +519,3 @@ def load_plan(raw: DataFrame, entity: Entity) -> DataFrame:
             never.alias("rows_never_loadable"),
         )
     )
-
-
-def as_of_column(value) -> Column:
-    return as_of_date(value)

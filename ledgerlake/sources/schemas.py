@@ -64,6 +64,11 @@ class Entity:
     def gold_schema(self) -> T.StructType:
         return self.business
 
+    @property
+    def state_schema(self) -> T.StructType:
+        """Schema of a merged current-state table: business columns, update time, delete flag."""
+        return T.StructType(list(self.business.fields) + [REPLICATION_FIELDS[1], REPLICATION_FIELDS[2]])
+
     @property
     def current_schema(self) -> T.StructType:
         """Schema of a current-state (one row per key) table."""

@@ -133,20 +133,13 @@ class BucketedTable:
         return stored.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
 
-def _state_schema(entity: Entity) -> T.StructType:
-    return T.StructType(
-        list(entity.business.fields)
-        + [T.StructField(UPDATED_AT, T.TimestampType()), T.StructField(DELETED, T.BooleanType())]
-    )
-
-
 def current_state_table(spark: SparkSession, root: str, entity: Entity, buckets: int = 64) -> BucketedTable:
     """Bucketed table holding the newest version of every key, tombstones included."""
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return cdc.newest_versions(stored.unionByName(incoming), entity)
 
-    return BucketedTable(spark, root, _state_schema(entity), [entity.key], newest, buckets)
+    return BucketedTable(spark, root, entity.state_schema, [entity.key], newest, buckets)
 
 
 def live_rows(state: DataFrame, entity: Entity) -> DataFrame:
