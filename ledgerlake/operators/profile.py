@@ -92,3 +92,20 @@ def profile_replica(raw: DataFrame, entity: Entity) -> DataFrame:
         versioned.alias("versioned_keys"),
         late.alias("late_rows"),
     )
+
+
+def replica_freshness(raw: DataFrame, entity: Entity) -> DataFrame:
+    """One row describing how fresh a replica is and how late its rows arrive.
+
+    ``delay`` is the time from a row's change (``_updated_at``) to its arrival
+    (``_inserted_at``); rows without a change time have none.
+    """
+    delay_hours = (F.unix_micros(INSERTED_AT) - F.unix_micros(UPDATED_AT)) / F.lit(3_600_000_000)
+    return raw.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.max(UPDATED_AT).alias("last_change"),
+        F.max(INSERTED_AT).alias("last_arrival"),
+        F.count_if(delay_hours > 1).alias("arrived_over_1h_late"),
+        F.count_if(delay_hours > 24).alias("arrived_over_1d_late"),
+        F.max(delay_hours).alias("max_delay_hours"),
+    ).select(F.lit(entity.replica_name).alias("table_name"), "*")

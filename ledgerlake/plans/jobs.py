@@ -83,6 +83,19 @@ def run_customer_360_current(spark: SparkSession, raw_dir: str, as_of=REPORT_DAT
     return _publish(spark, df, "customer_360_current")
 
 
+def run_account_performance_current(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
+    """Account performance over the current state: one row per current account with a current customer."""
+    current = current_entities(spark, raw_dir, ("customers", "accounts", "transactions"))
+    df = marts.account_performance(current, as_of_date(as_of), now_timestamp(now))
+    return _publish(spark, df, "account_performance_current")
+
+
+def run_customer_risk_profile_current(spark: SparkSession, raw_dir: str, now=REPORT_TIME) -> DataFrame:
+    """The full credit risk profile over the current state of every entity."""
+    df = marts.customer_risk_profile(current_entities(spark, raw_dir, _CUSTOMER_SIDE), now_timestamp(now))
+    return _publish(spark, df, "customer_risk_profile_current")
+
+
 def run_account_performance(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
     """Publish the account performance view over gold and return it."""
     gold = gold_entities(spark, raw_dir, ("customers", "accounts", "transactions"))
@@ -419,6 +432,15 @@ def run_raw_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def run_replica_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per replica: last change, last arrival, and how many rows arrived over an hour or a day late."""
+    out = None
+    for e in ENTITIES:
+        part = profile.replica_freshness(read_replica(spark, raw_dir, e), e)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _gold_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold_entities(spark, raw_dir, ("transactions",))["transactions"]
 
