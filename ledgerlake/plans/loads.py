@@ -4,7 +4,7 @@ Silver tables receive the incremental load of ``ledgerlake.operators.cdc``:
 tombstones delete every stored version of their key, then live rows newer than
 the high-water mark are appended.  The mark and the set of deleted rows are
 fixed before anything is written; a load that deletes nothing is a plain
-append, and one that deletes is a staged rewrite.
+append, and one that deletes writes a new version of the table.
 
 Gold tables are full refreshes of their silver tables without the load columns.
 """
@@ -61,7 +61,7 @@ def incremental_load(lake: Lake, raw: DataFrame, entity: Entity) -> cdc.LoadStat
     The mark is computed once from the target after tombstone deletes and used
     as a literal, so the filter on ``_updated_at`` is pushed into the replica
     scan.  If no stored row matches a tombstone the new rows are appended;
-    otherwise the kept and new rows are staged and replace the table.
+    otherwise the kept and new rows are written as a new version of the table.
     """
     target = lake.read(entity.silver_name)
     stats = cdc.load_stats(target, raw, entity)

@@ -1,11 +1,14 @@
 """Lake storage: Parquet tables registered in a catalog database under one root folder.
 
 Plain Parquet has no row-level delete, and overwriting a table from a plan that
-reads the same table destroys its input.  Every full replacement is therefore
-staged: the new rows are written to a staging folder first and the table is
-then overwritten from the staged copy, which no longer depends on the table.
-A failed staging write leaves the table as it was.  Appends go through Spark's
-job commit, so a failed append adds nothing.  One writer per table is assumed.
+reads the same table destroys its input.  A full replacement therefore writes
+the new rows to a new version folder of the table and then points the catalog
+table at it: the write never touches the files being read, a failed write
+leaves the table as it was, and the switch is one catalog update.  Earlier
+version folders stay in place, so readers holding an older plan keep working;
+their retention is left to the storage's lifecycle rules.  Appends go through
+Spark's job commit, so a failed append adds nothing.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -103,17 +106,15 @@ class Lake:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def new_version_path(self, table: str) -> str:
+        return f"{self.root}/{table}/{unique_name('version')}"
 
     def create_table(self, table: str, schema: T.StructType) -> None:
         """Drop the table if present and create it empty, typed and registered."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").parquet(self.path(table))
-        self.spark.catalog.createTable(
-            f"{self.database}.{table}", path=self.path(table), source="parquet", schema=schema
-        )
+        location = self.new_version_path(table)
+        self.spark.createDataFrame([], schema).write.parquet(location)
+        self.spark.catalog.createTable(f"{self.database}.{table}", path=location, source="parquet", schema=schema)
 
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
@@ -132,14 +133,19 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Replace every row through a staged copy; the table definition is kept."""
+        """Replace every row: write a new version folder, then point the table at it.
+
+        The table definition is kept; columns are matched by name.
+        """
         aligned = conform(df, self.schema(table), self.qualified(table))
-        staging = f"{self.root}/_staging/{unique_name(table)}"
-        aligned.write.parquet(staging)
-        staged = self.spark.read.schema(self.schema(table)).parquet(staging)
-        staged.write.insertInto(self.qualified(table), overwrite=True)
+        location = self.new_version_path(table)
+        aligned.write.parquet(location)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(table))
-        remove_own_path(self.spark, staging)
+
+    def location(self, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").where("col_name = 'Location'")
+        return rows.first().data_type
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Make a lazy result queryable by name for this session, without storing it."""
