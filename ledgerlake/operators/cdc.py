@@ -35,6 +35,8 @@ from ledgerlake.sources.schemas import (
 # The mark of an empty target: 1900-01-01 00:00:00 UTC, in microseconds.
 FLOOR_MARK_MICROS = -2_208_988_800_000_000
 
+_VERSION = "_version"
+
 
 def floor_mark() -> Column:
     return instant(FLOOR_MARK_MICROS)
@@ -128,18 +130,46 @@ def load_stats(target: DataFrame, raw: DataFrame, entity: Entity) -> LoadStats:
     return LoadStats(int(row.target_rows), int(row.deleted), row.before, int(row.mark))
 
 
-def load_result(target: DataFrame, raw: DataFrame, entity: Entity, stats: LoadStats) -> DataFrame:
-    """Rows of the target after a load whose mark is fixed in ``stats``."""
+def load_result(
+    target: DataFrame, raw: DataFrame, entity: Entity, stats: LoadStats, mode: str = "append"
+) -> DataFrame:
+    """Rows of the target after a load whose mark is fixed in ``stats``.
+
+    ``append`` (the published rule) keeps every stored version and appends the
+    new rows.  ``upsert`` keeps one version per key: stored rows whose key
+    arrives again are replaced by the newest incoming version of that key.
+    NULL keys cannot be matched, so their rows are appended in both modes.
+    """
     kept = kept_rows(target, raw, entity) if stats.rows_deleted else target
-    return kept.unionByName(rows_newer_than(raw, entity, instant(stats.mark)))
+    new_rows = rows_newer_than(raw, entity, instant(stats.mark))
+    if mode == "append":
+        return kept.unionByName(new_rows)
+    if mode != "upsert":
+        raise ValueError(f"unknown load mode {mode!r}")
+    newest = newest_silver_rows(new_rows, entity)
+    replaced = newest.select(LOAD_REF_PK).where(F.col(LOAD_REF_PK).isNotNull())
+    return kept.join(replaced, LOAD_REF_PK, "left_anti").unionByName(newest)
+
+
+def newest_silver_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Per non-NULL ``ref_pk`` the row with the greatest ``updated_at`` (ties broken by the other
+    columns); rows with a NULL key pass through unchanged."""
+    others = [c for c in entity.business_columns]
+    version = F.struct(F.col(LOAD_UPDATED_AT).alias(LOAD_UPDATED_AT), *[F.col(c) for c in others])
+    keyed = (
+        rows.where(F.col(LOAD_REF_PK).isNotNull())
+        .groupBy(LOAD_REF_PK)
+        .agg(F.max(version).alias(_VERSION))
+        .select(*[F.col(f"{_VERSION}.{c}").alias(c) for c in others],
+                F.col(f"{_VERSION}.{LOAD_UPDATED_AT}").alias(LOAD_UPDATED_AT), LOAD_REF_PK)
+    )
+    return keyed.unionByName(rows.where(F.col(LOAD_REF_PK).isNull()))
 
 
 # ---------------------------------------------------------------------------
 # Current state (merge by key)
 # ---------------------------------------------------------------------------
 
-_VERSION = "_version"
-
 
 def newest_versions(
     raw: DataFrame, entity: Entity, deleted_col: str = DELETED, columns: list[str] | None = None

@@ -55,21 +55,23 @@ def create_lake_tables(lake: Lake, entities=ENTITIES) -> None:
         lake.create_table(e.name, e.gold_schema)
 
 
-def incremental_load(lake: Lake, raw: DataFrame, entity: Entity) -> cdc.LoadStats:
+def incremental_load(lake: Lake, raw: DataFrame, entity: Entity, mode: str = "append") -> cdc.LoadStats:
     """One incremental load of a replica into its silver table.
 
     The mark is computed once from the target after tombstone deletes and used
     as a literal, so the filter on ``_updated_at`` is pushed into the replica
-    scan.  If no stored row matches a tombstone the new rows are appended;
-    otherwise the kept and new rows are written as a new version of the table.
+    scan.  In ``append`` mode (the published rule), if no stored row matches a
+    tombstone the new rows are appended; otherwise the kept and new rows are
+    written as a new version of the table.  ``upsert`` mode also replaces the
+    stored versions of every key that arrives again (see ``cdc.load_result``)
+    and always writes a new version.
     """
     target = lake.read(entity.silver_name)
     stats = cdc.load_stats(target, raw, entity)
-    new_rows = cdc.rows_newer_than(raw, entity, instant(stats.mark))
-    if stats.rows_deleted == 0:
-        lake.append(new_rows, entity.silver_name)
+    if mode == "append" and stats.rows_deleted == 0:
+        lake.append(cdc.rows_newer_than(raw, entity, instant(stats.mark)), entity.silver_name)
     else:
-        lake.replace(cdc.load_result(target, raw, entity, stats), entity.silver_name)
+        lake.replace(cdc.load_result(target, raw, entity, stats, mode), entity.silver_name)
     return stats
 
 

@@ -73,6 +73,29 @@ def test_load_rule(spark, scratch_dir, case):
     assert _contents(lake.read(ACCOUNTS.silver_name)) == sorted(after, key=repr)
 
 
+# Upsert mode differs from append only where a stored key arrives again.
+UPSERT = dict(CASES, **{"update keeps the old version": ([(1, 1), (2, 2)], [(1, 3, L), (2, 2, L)], [(1, 3), (2, 2)])})
+
+
+@pytest.mark.parametrize("case", list(UPSERT))
+def test_upsert_mode(spark, scratch_dir, case):
+    before, raw_rows, after = UPSERT[case]
+    lake = Lake.fresh(spark, "upsert", root=scratch_dir)
+    lake.create_table(ACCOUNTS.silver_name, ACCOUNTS.silver_schema)
+    if before:
+        lake.append(_silver(spark, before), ACCOUNTS.silver_name)
+    loads.incremental_load(lake, _raw(spark, raw_rows), ACCOUNTS, mode="upsert")
+    assert _contents(lake.read(ACCOUNTS.silver_name)) == sorted(after, key=repr)
+
+
+def test_upsert_mode_keeps_newest_incoming_version(spark, scratch_dir):
+    lake = Lake.fresh(spark, "upsert2", root=scratch_dir)
+    lake.create_table(ACCOUNTS.silver_name, ACCOUNTS.silver_schema)
+    loads.incremental_load(lake, _raw(spark, [(1, 1, L), (1, 4, L), (1, 2, L), (None, 3, L), (None, 5, L)]),
+                           ACCOUNTS, mode="upsert")
+    assert _contents(lake.read(ACCOUNTS.silver_name)) == sorted([(1, 4), (None, 3), (None, 5)], key=repr)
+
+
 def test_lazy_rule_matches_written_load(spark):
     target = _silver(spark, [(1, 1), (2, 5)])
     raw = _raw(spark, [(1, 1, L), (2, 6, D), (3, 3, L)])
