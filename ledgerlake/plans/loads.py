@@ -137,10 +137,15 @@ class RefreshResult:
     lake: Lake
 
 
-def bank_refresh(lake: Lake, raws: dict[str, DataFrame], as_of=None, now=None) -> RefreshResult:
-    """Raw replicas to silver, gold, the accounts checks and the three mart views, in order."""
+def bank_refresh(lake: Lake, raws: dict[str, DataFrame], as_of=None, now=None, create: bool = True) -> RefreshResult:
+    """Raw replicas to silver, gold, the accounts checks and the three mart views, in order.
+
+    ``create`` makes the twelve tables first (a first run on an empty lake);
+    pass ``False`` to run the same chain again on an existing lake.
+    """
     spark = lake.spark
-    create_lake_tables(lake)
+    if create:
+        create_lake_tables(lake)
     for e in ENTITIES:
         stats = incremental_load(lake, raws[e.name], e)
         log.info("loaded %s: deleted %d, mark %s", e.silver_name, stats.rows_deleted, stats.mark)

@@ -192,3 +192,18 @@ def _one():
     from pyspark.sql import functions as F
 
     return F.lit(1)
+
+
+def test_bank_refresh_runs_again_on_an_existing_lake(spark, scratch_dir):
+    from ledgerlake.sources.schemas import ENTITIES
+
+    # One made-up account replica with a tombstone; the other replicas are empty.
+    raws = {e.name: spark.createDataFrame([], e.raw_schema) for e in ENTITIES}
+    raws["accounts"] = _raw(spark, [(1, 1, L), (2, 5, L), (2, 6, D), (3, 3, L)])
+    lake = Lake.fresh(spark, "bank", root=scratch_dir)
+    first = {r.table_name: r.row_count for r in loads.bank_refresh(lake, raws).tables.collect()}
+    assert (first["s_accounts"], first["accounts"]) == (3, 3)
+    second = {r.table_name: r.row_count for r in loads.bank_refresh(lake, raws, create=False).tables.collect()}
+    # The rerun deletes key 2, the mark falls back to hour 3, and key 2's live version (hour 5) returns.
+    assert (second["s_accounts"], second["accounts"]) == (3, 3)
+    assert _contents(lake.read(ACCOUNTS.silver_name)) == [(1, 1), (2, 5), (3, 3)]
