@@ -125,3 +125,26 @@ def test_watermarked_daily_flows(spark, scratch_dir):
     assert (10, dt.date(2024, 1, 2)) not in flows
     assert flows[(10, dt.date(2024, 1, 10))] == (1.0, 0.0)
     assert flows[(10, dt.date(2024, 1, 9))] == (4.0, 0.0)
+
+
+def test_account_totals_resume_without_double_counting(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/totals"
+    os.makedirs(landing)
+    files = [[(1, 10, 5.0), (2, 10, 7.0)], [(1, 10, 6.0)], [(3, 10, 1.0), (4, 20, 2.0)]]
+
+    def land(i):
+        df = spark.createDataFrame(
+            [(t, a, dt.datetime(2024, 1, 1 + t), amt, "COMPRA", _t(i), _t(i), False) for t, a, amt in files[i]],
+            TRANSACTIONS.raw_schema,
+        )
+        _land(spark, landing, f"f{i}", df)
+
+    land(0)
+    land(1)
+    first = {r.account_id: (r.transaction_rows, r.transactions, r.total_amount)
+             for r in streams.account_totals_stream(spark, landing, root, buckets=4).collect()}
+    assert first == {10: (3, 2, 18.0)}
+    land(2)
+    resumed = {r.account_id: (r.transaction_rows, r.transactions, r.total_amount)
+               for r in streams.account_totals_stream(spark, landing, root, buckets=4).collect()}
+    assert resumed == {10: (4, 3, 19.0), 20: (1, 1, 2.0)}
