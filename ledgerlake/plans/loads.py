@@ -16,7 +16,7 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.clock import as_of_date, instant, now_timestamp, utc_day
@@ -325,6 +325,26 @@ class DailyMarks:
         write_text(self.spark, f"{self.root}/day={day.isoformat()}.json", json.dumps(doc))
 
 
+def _mark_candidates(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Per arrival day, the (delete day, greatest update time) pairs that can set a mark.
+
+    Rows sharing an arrival day and a delete day share every test of the
+    recurrence, so only their greatest update time matters.  A pair is further
+    dominated by one with the same arrival day, a later delete day and an
+    update time at least as great: the later one is eligible whenever the
+    earlier one is.  What remains per arrival day is a short frontier (keys that
+    are never deleted usually dominate everything else), so the result stays
+    small however long the history is.
+    """
+    buckets = _live_versions_with_delete_day(raw, entity).groupBy("_a", "_t").agg(F.max("_u").alias("_b"))
+    later = Window.partitionBy("_a").orderBy(F.col("_t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        buckets.withColumn("_later", F.max("_b").over(later))
+        .where(F.col("_later").isNull() | (F.col("_b") > F.col("_later")))
+        .select("_a", "_t", "_b")
+    )
+
+
 def daily_marks(
     spark: SparkSession,
     raw: DataFrame,
@@ -339,10 +359,9 @@ def daily_marks(
     ``d`` is therefore the greatest update time among rows that arrived by day
     ``d - 1``, whose key survives day ``d``, and that some earlier load
     appended, i.e. whose update time exceeds the least mark since their
-    arrival.  Rows sharing an (arrival day, delete day) pair share that
-    threshold, so only the greatest update time of each pair matters: the
-    recurrence runs over at most days x days numbers, independent of the
-    number of rows, computed by one aggregation.
+    arrival.  Only the frontier of ``_mark_candidates`` can decide that
+    maximum, so the recurrence runs over those few numbers per arrival day,
+    computed by one aggregation.
     """
     import numpy as np
 
@@ -356,28 +375,29 @@ def daily_marks(
         last = min(last, (stop_after - dt.date(1970, 1, 1)).days)
     todo = [d for d in range(first, last + 1) if d not in done]
     if todo:
-        buckets = (
-            _live_versions_with_delete_day(raw, entity)
-            .groupBy("_a", "_t")
-            .agg(F.max("_u").alias("_b"))
-            .collect()
-        )
-        a = np.array([r._a for r in buckets], dtype=np.int64)
-        t = np.array([r._t for r in buckets], dtype=np.int64)
-        b = np.array([r._b for r in buckets], dtype=np.int64)
+        # A short frontier per arrival day: bounded by the days, not the rows.
+        candidates = _mark_candidates(raw, entity).collect()
+        a = np.array([r._a for r in candidates], dtype=np.int64)
+        t = np.array([r._t for r in candidates], dtype=np.int64)
+        b = np.array([r._b for r in candidates], dtype=np.int64)
     marks = dict(done)
-    for d in todo:
-        # threshold[i] = least mark over days first + i .. d - 1
-        history = np.array([marks[e] for e in range(first, d)], dtype=np.int64)
+    history = np.full(last - first + 1, cdc.FLOOR_MARK_MICROS, dtype=np.int64)
+    for d in range(first, last + 1):
+        if d in marks:
+            history[d - first] = marks[d]
+            continue
         mark = cdc.FLOOR_MARK_MICROS
-        if len(history):
-            threshold = np.minimum.accumulate(history[::-1])[::-1]
+        k = d - first
+        if k:
+            # threshold[i] = least mark over days first + i .. d - 1
+            threshold = np.minimum.accumulate(history[:k][::-1])[::-1]
             eligible = (a <= d - 1) & (t > d)
-            idx = np.clip(a - first, 0, len(history) - 1)
+            idx = np.clip(a - first, 0, k - 1)
             appended = eligible & (b > threshold[idx])
             if appended.any():
                 mark = max(mark, int(b[appended].max()))
         marks[d] = mark
+        history[k] = mark
         marks_log.record(d, mark)
     return marks, last
 
