@@ -522,3 +522,14 @@ def run_loan_default_model(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE)
     """Train on current loans not held out and score held-out loans with a default probability."""
     current = current_entities(spark, raw_dir, _CUSTOMER_SIDE, _RISK_COLUMNS)
     return credit_model.loan_default_scores(current, as_of_date(as_of))
+
+
+def run_silver_key_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unique and not-null tests on the key of every first-loaded silver table, with status."""
+    out = None
+    for e in ENTITIES:
+        silver = cdc.first_load(read_replica(spark, raw_dir, e), e)
+        checks = [quality.Check("unique", e.key), quality.Check("not_null", e.key)]
+        part = quality.run_checks(silver, checks).select(F.lit(e.silver_name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
