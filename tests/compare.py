@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -51,10 +50,6 @@ def _canon(v, digits: int):
     return v
 
 
-def canon_rows(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_canon(v, digits) for v in r) for r in rows)
-
-
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, repr(_canon(v, 6))) for v in row)
 
