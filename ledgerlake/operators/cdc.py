@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.clock import instant
+from ledgerlake.operators.joins import join_keyed
 from ledgerlake.sources.schemas import (
     DELETED,
     INSERTED_AT,
@@ -94,7 +95,7 @@ def gold_from_raw(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def kept_rows(target: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
     """Target rows whose ``ref_pk`` matches no tombstone of the replica."""
-    return target.join(tombstone_keys(raw, entity), LOAD_REF_PK, "left_anti")
+    return join_keyed(target, tombstone_keys(raw, entity), LOAD_REF_PK, "left_anti")
 
 
 def mark_of(rows: DataFrame) -> Column:
@@ -115,7 +116,7 @@ class LoadStats:
 def load_stats(target: DataFrame, raw: DataFrame, entity: Entity) -> LoadStats:
     """Count the rows a load deletes and fix its mark, in one pass over the target."""
     hits = tombstone_keys(raw, entity).withColumn("_hit", F.lit(True))
-    joined = target.select(LOAD_REF_PK, LOAD_UPDATED_AT).join(hits, LOAD_REF_PK, "left")
+    joined = join_keyed(target.select(LOAD_REF_PK, LOAD_UPDATED_AT), hits, LOAD_REF_PK, "left")
     row = joined.agg(
         F.count(F.lit(1)).alias("target_rows"),
         F.count_if(F.col("_hit").isNotNull()).alias("deleted"),
@@ -148,7 +149,7 @@ def load_result(
         raise ValueError(f"unknown load mode {mode!r}")
     newest = newest_silver_rows(new_rows, entity)
     replaced = newest.select(LOAD_REF_PK).where(F.col(LOAD_REF_PK).isNotNull())
-    return kept.join(replaced, LOAD_REF_PK, "left_anti").unionByName(newest)
+    return join_keyed(kept, replaced, LOAD_REF_PK, "left_anti").unionByName(newest)
 
 
 def newest_silver_rows(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import LOAN_ACTIVE, LOAN_DEFAULT
+from ledgerlake.operators.joins import attach_keyed
 
 
 def transactions_with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -167,8 +168,9 @@ def transaction_behavior(transactions: DataFrame, accounts: DataFrame) -> DataFr
 
 
 def attach(base: DataFrame, key: str, *rollups: DataFrame) -> DataFrame:
-    """Left-join per-key rollups to every base row; a NULL key matches nothing."""
-    out = base
-    for rollup in rollups:
-        out = out.join(rollup.where(F.col(key).isNotNull()), key, "left")
-    return out
+    """Left-join per-key rollups to every base row; a NULL key matches nothing.
+
+    Base rows with a NULL key bypass the joins (see ``operators.joins``), so a
+    table with many NULL keys does not load one task with all of them.
+    """
+    return attach_keyed(base, key, *rollups)

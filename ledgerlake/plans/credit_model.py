@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import LOAN_ACTIVE, LOAN_DEFAULT
 from ledgerlake.operators import rollups
+from ledgerlake.operators.joins import join_keyed
 
 CLOSED = "Closed"
 
@@ -75,7 +76,7 @@ def loan_features(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
     """Labelled loans with their numeric features (NULLs filled with 0)."""
     loans = labelled_loans(current)
     borrower = borrower_features(current)
-    j = loans.join(borrower, "customer_id", "left")
+    j = join_keyed(loans, borrower, "customer_id", "left")
 
     def z(name: str) -> Column:
         return F.coalesce(F.col(name).cast("double"), F.lit(0.0))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.clock import as_of_date, instant, now_timestamp, utc_day
 from ledgerlake.functions.rules import ACCOUNT_TYPES
 from ledgerlake.operators import cdc
+from ledgerlake.operators.joins import join_keyed
 from ledgerlake.operators.quality import Check, run_checks
 from ledgerlake.plans import marts
 from ledgerlake.sources.lake import Lake, list_names, read_text, unique_name, write_text
@@ -298,7 +299,7 @@ def _live_versions_with_delete_day(raw: DataFrame, entity: Entity) -> DataFrame:
     live = raw.where(cdc.is_live() & F.col(UPDATED_AT).isNotNull()).withColumns(
         {"_a": _arrival_day_number(), "_u": F.unix_micros(F.col(UPDATED_AT))}
     )
-    return live.join(deleted_on, key, "left").withColumn("_t", F.coalesce(F.col("_t"), F.lit(_NEVER)))
+    return join_keyed(live, deleted_on, key, "left").withColumn("_t", F.coalesce(F.col("_t"), F.lit(_NEVER)))
 
 
 class DailyMarks:
@@ -504,7 +505,7 @@ def skipped_versions(raw: DataFrame, silver: DataFrame, entity: Entity, carry: l
         stored, F.col(key).eqNullSafe(F.col("_k")) & (F.col(UPDATED_AT) == F.col("_u")), "left_anti"
     )
     deleted_keys = raw.where(cdc.is_tombstone()).select(key).where(F.col(key).isNotNull()).distinct()
-    kept = missing.join(deleted_keys, key, "left_anti")
+    kept = join_keyed(missing, deleted_keys, key, "left_anti")
     grouped = kept.groupBy(key, UPDATED_AT).agg(
         F.min(F.struct(*[F.col(c) for c in carry])).alias("_v"), F.min(INSERTED_AT).alias("inserted_at")
     )
@@ -530,7 +531,7 @@ def load_plan(raw: DataFrame, entity: Entity) -> DataFrame:
     never = raw.where(F.col(DELETED).isNull() | F.col(UPDATED_AT).isNull()).agg(F.count(F.lit(1))).scalar()
     hits = cdc.tombstone_keys(raw, entity).withColumn("_hit", F.lit(True))
     return (
-        target.join(hits, LOAD_REF_PK, "left")
+        join_keyed(target, hits, LOAD_REF_PK, "left")
         .agg(
             F.count(F.lit(1)).alias("target_rows"),
             F.max(LOAD_UPDATED_AT).alias("mark_before"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
 from ledgerlake.operators import rollups
+from ledgerlake.operators.joins import join_keyed
 from ledgerlake.plans import marts
 
 # White space is trimmed and collapsed with this class (space, tab, line breaks, form feed).
@@ -227,9 +228,8 @@ def orphan_rows(gold: dict[str, DataFrame]) -> DataFrame:
     out = None
     for child, ref, parent, key in REFERENCE_LINKS:
         parents = gold[parent].select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        matched = gold[child].select(F.col(ref).alias("_ref")).join(
-            parents.withColumn("_found", F.lit(True)), "_ref", "left"
-        )
+        refs = gold[child].select(F.col(ref).alias("_ref"))
+        matched = join_keyed(refs, parents.withColumn("_found", F.lit(True)), "_ref", "left")
         orphan = F.col("_ref").isNotNull() & F.col("_found").isNull()
         stats = matched.agg(
             F.count(F.lit(1)).alias("child_rows"),
