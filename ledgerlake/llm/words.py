@@ -113,3 +113,20 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             return table  # a rare giant text; its table is not kept
         _powers[base] = table
     return table
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each document's kept words, joined by one space."""
+    start, length = words.start[keep], (words.end - words.start)[keep] + 1
+    ends = np.cumsum(length)
+    data = np.append(words.data, np.uint8(32))
+    picked = data[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+    picked[ends - 1] = 32
+    counts = np.bincount(words.doc[keep], length, len(words.first) - 1).astype(np.int64)
+    # The last space of each document goes.
+    last = np.cumsum(counts)[counts > 0] - 1
+    picked = np.delete(picked, last)
+    offsets = np.concatenate([[0], np.cumsum(np.maximum(counts - 1, 0))])
+    return pa.Array.from_buffers(
+        pa.large_string(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(picked)]
+    ).cast(pa.string())
