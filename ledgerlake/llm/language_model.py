@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import map_texts, read_table, stored
 from ledgerlake.llm.words import mixed, split_words, text_slices
 
-CLASSES = 32
+CLASSES = 16
 #: Rows of the weight table, shared by all features; one more holds what every word gets.
-FEATURE_ROWS = 1 << 15
+FEATURE_BITS = 13
+FEATURE_ROWS = 1 << FEATURE_BITS
 #: Words whose counts are sent to every task: 4 MB.
 FREQUENT_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 20
-STEP_TOKENS, LEARNING_RATE, ROUNDS = 1 << 14, 0.5, 1
+STEP_TOKENS, LEARNING_RATE, ROUNDS = 1 << 15, 0.5, 1
+#: Tokens scored together, few enough for the processor's cache.
+SCORED_TOKENS = 1 << 12
+#: Keeps the sum of all features' weights within the range of a 32-bit exponential.
+MAX_WEIGHT = 15
 
 _END = np.uint64(1)
 _PARTS = 64
@@ -42,7 +47,7 @@ class Tokens(NamedTuple):
     hash: np.ndarray
     kind: np.ndarray  # class; the end token has class 0
     doc: np.ndarray
-    features: np.ndarray  # a row for each feature
+    place: np.ndarray  # in the document
 
 
 def tokens_of(texts: pa.Array) -> Tokens:
@@ -61,42 +66,48 @@ def tokens_of(texts: pa.Array) -> Tokens:
     doc = np.repeat(np.arange(n_docs), np.diff(words.first) + 1)
     begin = np.concatenate([[0], ends[:-1] + 1])
     place = np.arange(len(hashes)) - np.repeat(begin, np.diff(words.first) + 1)
+    return Tokens(hashes, kind, doc, place)
+
+
+def features_of(tokens: Tokens) -> np.ndarray:
+    """Rows of the weight table that speak for each token, one line for each feature."""
 
     def back(k: int) -> np.ndarray:
         """The token k places before, 0 before the text."""
-        return np.where(place >= k, np.roll(hashes, k), np.uint64(0))
+        return np.where(tokens.place >= k, np.roll(tokens.hash, k), np.uint64(0))
 
     one, two, three = back(1), back(2), back(3)
-    keys = (one + np.uint64(11), mixed(one) ^ two, mixed(two + np.uint64(22)), mixed(three + np.uint64(33)))
-    features = np.stack([(mixed(k) % np.uint64(FEATURE_ROWS)).astype(np.uint16) for k in keys])
-    return Tokens(hashes, kind, doc, features)
+    keys = (one + np.uint64(11), mixed(one) ^ two, two + np.uint64(22), three + np.uint64(33))
+    return np.stack([mixed(k) >> np.uint64(64 - FEATURE_BITS) for k in keys]).astype(np.int64)
 
 
-def class_log_probs(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Natural log of each class's probability for each token."""
-    scores = weights[FEATURE_ROWS] + weights[features[0]]
+def class_scores(features: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(exponential of each class's score, their sum) for each token."""
+    scores = weights.take(features[0], axis=0)
+    scores += weights[-1]
     for feature in features[1:]:
-        scores += weights[feature]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def take_steps(tokens: Tokens, weights: np.ndarray, squares: np.ndarray) -> None:
-    """Gradient steps over some tokens in place; `squares` scales the step of each table row."""
-    for at in range(0, len(tokens.kind), STEP_TOKENS):
-        features, kind = tokens.features[:, at : at + STEP_TOKENS], tokens.kind[at : at + STEP_TOKENS]
-        slope = np.exp(class_log_probs(features, weights))
-        slope[np.arange(len(kind)), kind] -= 1
-        total = slope.sum(axis=0)
-        squares[FEATURE_ROWS] += np.square(total).mean()
-        weights[FEATURE_ROWS] -= LEARNING_RATE * total / np.sqrt(squares[FEATURE_ROWS])
-        for feature in features:
-            order = np.argsort(feature, kind="stable")
-            rows = feature[order]
-            first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            total, rows = np.add.reduceat(slope[order], first), rows[first]
-            squares[rows] += np.square(total).mean(axis=1)
-            weights[rows] -= LEARNING_RATE * total / np.sqrt(squares[rows])[:, None]
+        scores += weights.take(feature, axis=0)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(CLASSES, np.float32)
+
+
+def take_steps(kind: np.ndarray, features: np.ndarray, weights: np.ndarray, squares: np.ndarray) -> None:
+    """Gradient steps over some tokens in place; `squares` scales the step of each weight."""
+    columns = np.arange(CLASSES)
+    for at in range(0, len(kind), STEP_TOKENS):
+        rows, right = features[:, at : at + STEP_TOKENS], kind[at : at + STEP_TOKENS]
+        slope, total = class_scores(rows, weights)
+        slope /= total[:, None]
+        slope[np.arange(len(right)), right] -= 1
+        flat = slope.ravel()
+        sums = np.zeros(weights.size)
+        for row in rows:
+            sums += np.bincount((row[:, None] * CLASSES + columns).ravel(), flat, weights.size)
+        sums = sums.reshape(weights.shape).astype(np.float32)
+        sums[-1] = slope.sum(axis=0)
+        squares += np.square(sums)
+        weights -= LEARNING_RATE * sums / np.sqrt(squares)
+        np.clip(weights, -MAX_WEIGHT, MAX_WEIGHT, out=weights)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -132,11 +143,11 @@ def train_classes(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
         shared = docs.sparkSession.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = shared.value.copy(), np.ones(FEATURE_ROWS + 1, np.float32), 0
+            own, squares, seen = shared.value.copy(), np.ones_like(weights), 0
             for batch in batches:
                 for _, part in text_slices(batch.column(0)):
                     tokens = tokens_of(part)
-                    take_steps(tokens, own, squares)
+                    take_steps(tokens.kind, features_of(tokens), own, squares)
                     seen += len(tokens.kind)
             if seen:
                 parts = [p.astype(np.float16).tobytes() for p in np.array_split(own, _PARTS)]
@@ -185,11 +196,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         in_class[row.kind] += row.tokens + row.words
     train_tokens, distinct = sum(r.tokens for r in sizes), sum(r.words for r in sizes)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    known = frequent.select("word", "n").toPandas()
-    hashes = known["word"].to_numpy().view(np.uint64)
+    known = frequent.select("word", "n").toArrow()
+    hashes = known["word"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (hashes[order], known["n"].to_numpy(np.int64)[order], train_classes(texts), np.log10(in_class))
+        (hashes[order], known["n"].to_numpy().astype(np.int64)[order], train_classes(texts), np.log10(in_class))
     )
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -199,11 +210,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         hit = frequent[at] == tokens.hash if len(frequent) else np.zeros(len(at), bool)
         value = np.zeros(len(at))
         value[hit] = np.log10(counts[at[hit]] + 1.0)
-        kinds = -in_class[tokens.kind]
-        for k in range(0, len(at), STEP_TOKENS):
-            part = slice(k, k + STEP_TOKENS)
-            own = class_log_probs(tokens.features[:, part], weights)
-            kinds[part] += own[np.arange(len(own)), tokens.kind[part]] / np.log(10)
+        kinds, features = -in_class[tokens.kind], features_of(tokens)
+        for k in range(0, len(at), SCORED_TOKENS):
+            part = slice(k, k + SCORED_TOKENS)
+            scores, total = class_scores(features[:, part], weights)
+            kinds[part] += np.log10(scores[np.arange(len(total)), tokens.kind[part]] / total)
         ends = np.concatenate([[0], np.cumsum(np.bincount(tokens.doc[~hit], minlength=n))])
         return pa.record_batch(
             [
