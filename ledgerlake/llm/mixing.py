@@ -23,6 +23,8 @@ SAMPLE_PER_DOMAIN = 1000
 WORD_FEATURES = 1 << 12
 #: Exponent that lifts the shares of small domains in the default targets.
 TEMPERATURE = 0.7
+#: Growth of the largest domain, so that documents of mixed membership keep a rate of 1 or more.
+HEADROOM = 1.05
 MAX_STEPS, STORED_EVERY, TOLERANCE = 40, 8, 1e-3
 
 
@@ -61,7 +63,7 @@ def default_targets(totals: list[float], temperature: float = TEMPERATURE) -> li
     """Tokens wanted of each domain: tempered shares, at a size where no domain shrinks."""
     weights = [t**temperature for t in totals]
     size = max((t / w for t, w in zip(totals, weights) if w), default=0.0)
-    return [w * size for w in weights]
+    return [HEADROOM * w * size for w in weights]
 
 
 def fit_rates(posteriors: DataFrame, n_domains: int, targets: list[float] | None = None) -> DataFrame:
