@@ -3,17 +3,21 @@
 Each permutation of the shingles gives two signature values, the smallest and
 the largest, so a signature of a given length takes half as many hash
 evaluations. Documents whose signatures agree on a band of values are
-candidates, and their whole shingle sets decide. Three steps keep groups of
+candidates, and their whole shingle sets decide. These steps keep groups of
 copies from growing into all pairs:
 
 1. documents with equal sets are one class, represented by its smallest id;
 2. in each bucket every member is compared with one hub, the member that
    shares most buckets with others;
-3. members of a bucket that are still in different components are compared.
+3. members outside a bucket's largest component are compared with one of its
+   members, another one in each bucket, as long as that finds links;
+4. members of a bucket that are still in different components are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +126,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(work, "a bigint, b bigint")
 
 
+def _across(left: DataFrame, right: DataFrame, close: Callable[[str, str], Column]) -> DataFrame:
+    """Pairs (a, b), a < b, of rows that share a band, lie in different components and are near in size."""
+    right = right.select("band", *(F.col(c).alias(f"other_{c}") for c in ("component", "doc", "size")))
+    apart = (F.col("component") != F.col("other_component")) & close("size", "other_size")
+    pairs = left.join(right, "band").where(apart)
+    return pairs.select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     n_words: int = SHINGLE_WORDS,
@@ -164,24 +176,31 @@ def near_duplicates(
     )
     wanted = entries.select(F.col("doc").alias(id_col)).distinct()
     sets = stored(_sets(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, n_words), "sets")
-    links = stored(_similar(stars, sets, percent), "similar")
-    found = connected_components(links)
-
-    # Members of one bucket that the hubs left in different components.
-    placed = entries.join(found, entries.doc == found.id, "left").select(
-        "band", "doc", "size", F.coalesce("component", "doc").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(split.select("band"), "band")
-    other = placed.select("band", *(F.col(c).alias(f"{c}2") for c in ("doc", "size", "component")))
-    rest = (
-        placed.join(other, "band")
-        .where((F.col("doc") < F.col("doc2")) & (F.col("component") != F.col("component2")) & close("size", "size2"))
-        .select(F.col("doc").alias("a"), F.col("doc2").alias("b"))
-        .distinct()
-    )
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(_similar(rest.join(tested, ["a", "b"], "left_anti"), sets, percent), "similar")
+    links = stored(_similar(stars, sets, percent), "similar")
+    while True:
+        found = connected_components(links)
+        placed = entries.join(found, entries.doc == found.id, "left").select(
+            "band", "doc", "size", F.coalesce("component", "doc").alias("component")
+        )
+        spread = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        placed = stored(placed.join(spread.where("lo < hi").select("band"), "band"), "split-buckets")
+        # One member of each bucket's largest component, another one in each bucket, against the other components.
+        pick = F.max(F.struct(F.xxhash64("doc", "band").alias("order"), "doc", "size"))
+        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), pick.alias("pick"))
+        largest = parts.groupBy("band").agg(F.max(F.struct("n", "component", "pick")).alias("main"))
+        largest = largest.select("band", "main.component", "main.pick.doc", "main.pick.size")
+        pairs = _across(placed, largest, close).join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        more = stored(_similar(pairs, sets, percent), "similar")
+        tested = tested.union(pairs)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+
+    # Members of one bucket that are still in different components.
+    rest = _across(placed, placed, close).join(tested, ["a", "b"], "left_anti")
+    more = stored(_similar(rest, sets, percent), "similar")
     if not more.isEmpty():
         found = connected_components(links.union(more))
     return members.join(found, F.col("head") == F.col("id"), "left").select(
