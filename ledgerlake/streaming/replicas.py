@@ -12,10 +12,8 @@ same batch twice must leave the same table.
   touches, through a staged copy that a replay can finish.
 * ``load_replica_stream`` runs the incremental silver load on each batch; every
   batch's result is a new version named by the batch id.
-* ``account_totals_stream`` keeps running per-transaction totals in Spark's
-  state store and derives per-account totals from them.
-* ``daily_flows_stream`` aggregates credits and debits per account and booking
-  day in event-time windows behind a watermark.
+* ``account_totals_stream`` and ``daily_flows_stream`` hold no state: each
+  batch writes its own partial sums, and reading adds them up.
 """
 
 from __future__ import annotations
@@ -242,56 +240,57 @@ def load_replica_stream(
 
 
 # ---------------------------------------------------------------------------
-# Running per-account totals
+# Partial sums per batch
 # ---------------------------------------------------------------------------
 
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("transaction_id", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("last_date", T.TimestampNTZType()),
-    ]
-)
-
-
-def _replace_by_key(key: list[str]):
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming.select(*key), [stored[k].eqNullSafe(incoming[k]) for k in key], "left_anti").unionByName(
-            incoming
-        )
 
-    return combine
+def _sum_batches(rows: DataFrame, root: str, partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The partial results of every batch of a stream, those of earlier runs included.
+
+    A batch writes to a folder named by its id, so a replayed batch replaces
+    what its first attempt wrote and counts once.
+    """
+    parts = f"{root}/parts"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
 
-def account_totals_stream(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, buckets: int = 64
-) -> DataFrame:
+    _run(rows.writeStream.foreachBatch(write), f"{root}/checkpoint")
+    spark, schema = rows.sparkSession, partial(_empty_like(rows)).schema
+    if not path_exists(spark, parts):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{parts}/batch=*")
+
+
+def _empty_like(df: DataFrame) -> DataFrame:
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
+def account_totals_stream(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Running per-account totals of gold transaction rows (live, with an update time).
 
-    Spark's state store keeps rows, amount sum and last date per (account,
-    transaction) pair; each batch upserts the updated pairs, which carry
-    absolute totals, so a replay rewrites the same values.  Keying the state by
-    pair spreads a hot account over many keys, and the per-account view is an
-    aggregation of the pair table.
+    Partial sums are kept per (account, transaction), which spreads a hot
+    account over many rows and counts each transaction once.
     """
     from ledgerlake.sources.schemas import TRANSACTIONS
 
     rows = replica_stream(spark, source, TRANSACTIONS, files_per_trigger).where(
         cdc.is_live() & F.col(UPDATED_AT).isNotNull() & F.col("account_id").isNotNull()
     )
-    pairs = rows.groupBy("account_id", "transaction_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("amount").alias("amount"),
-        F.max("transaction_date").alias("last_date"),
-    )
-    table = BucketedTable(
-        spark, f"{root}/pairs", _PAIR_SCHEMA, ["account_id", "transaction_id"],
-        _replace_by_key(["account_id", "transaction_id"]), buckets,
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("account_id", "transaction_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("amount").alias("amount"),
+            F.max("transaction_date").alias("last_date"),
+        )
+
+    pairs = (
+        _sum_batches(rows, root, partial)
+        .groupBy("account_id", "transaction_id")
+        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.max("last_date").alias("last_date"))
     )
-    _run(pairs.writeStream.outputMode("update").foreachBatch(table.merge), f"{root}/checkpoint")
-    return table.read().groupBy("account_id").agg(
+    return pairs.groupBy("account_id").agg(
         F.sum("rows").alias("transaction_rows"),
         F.count("transaction_id").alias("transactions"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
@@ -299,67 +298,32 @@ def account_totals_stream(
     )
 
 
-# ---------------------------------------------------------------------------
-# Watermarked daily flows
-# ---------------------------------------------------------------------------
-
-
 def daily_flows_stream(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    lateness: str = "3 days",
-    files_per_trigger: int = 1,
+    spark: SparkSession, source: str, root: str, lateness_days: int = 3, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Per account and booking day: credits, debits, net flow, in event-time windows.
+    """Per account and booking day: rows, credits and debits, without rows that arrive too late.
 
-    Rows whose booking time is more than ``lateness`` behind the latest booking
-    time seen are dropped; a day is written once the watermark passes its end.
-    Output is appended to a Parquet folder, which is returned.
+    A day stays open for ``lateness_days`` after it ends; a row that arrives
+    later is dropped. Each row is judged by its own arrival, so a booking dated
+    ahead makes no other row late and the result is the same however the rows
+    are cut into files and batches. Days still open are included.
     """
-    from ledgerlake.sources.schemas import TRANSACTIONS
+    from ledgerlake.sources.schemas import INSERTED_AT, TRANSACTIONS
 
+    booking_date = F.to_date("transaction_date")
+    in_time = utc_day(F.col(INSERTED_AT)) <= F.date_add(booking_date, lateness_days)
     rows = replica_stream(spark, source, TRANSACTIONS, files_per_trigger).where(
-        cdc.is_live()
-        & F.col(UPDATED_AT).isNotNull()
-        & F.col("account_id").isNotNull()
-        & F.col("transaction_date").isNotNull()
+        cdc.is_live() & F.col(UPDATED_AT).isNotNull() & F.col("account_id").isNotNull() & in_time
     )
     amount = F.col("amount")
-    booked = F.col("transaction_date")
-    # Watermarks need an instant: read the zone-less booking time as UTC wall-clock time.
-    event_time = F.make_timestamp(
-        F.year(booked), F.month(booked), F.dayofmonth(booked), F.hour(booked), F.minute(booked),
-        F.date_part(F.lit("SECOND"), booked), F.lit("UTC"),
-    )
-    flows = (
-        rows.withColumn("_event_time", event_time)
-        .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 day").alias("day"), "account_id")
-        .agg(
-            F.count(F.lit(1)).alias("transactions"),
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("account_id", booking_date.alias("booking_date")).agg(
+            F.count(F.lit(1)).alias("transaction_rows"),
             F.sum(F.when(amount > 0, amount).otherwise(F.lit(0.0))).alias("total_credits"),
             F.sum(F.when(amount < 0, -amount).otherwise(F.lit(0.0))).alias("total_debits"),
         )
-        .select(
-            "account_id",
-            utc_day(F.col("day.start")).alias("booking_date"),
-            "transactions",
-            "total_credits",
-            "total_debits",
-            (F.col("total_credits") - F.col("total_debits")).alias("net_flow"),
-        )
-    )
-    out = f"{root}/flows"
-    _run(flows.writeStream.outputMode("append").format("parquet").option("path", out), f"{root}/checkpoint")
-    schema = T.StructType(
-        [
-            T.StructField("account_id", T.LongType()),
-            T.StructField("booking_date", T.DateType()),
-            T.StructField("transactions", T.LongType()),
-            T.StructField("total_credits", T.DoubleType()),
-            T.StructField("total_debits", T.DoubleType()),
-            T.StructField("net_flow", T.DoubleType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(out)
+
+    sums = ("transaction_rows", "total_credits", "total_debits")
+    parts = _sum_batches(rows, root, partial)
+    return parts.groupBy("account_id", "booking_date").agg(*(F.sum(c).alias(c) for c in sums))

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from ledgerlake.operators import cdc
 from ledgerlake.sources.schemas import ACCOUNTS, TRANSACTIONS
 from ledgerlake.streaming import replicas as streams
@@ -94,37 +96,38 @@ def test_account_totals_across_batches(spark, scratch_dir):
         )
         _land(spark, landing, f"f{i}", df)
     totals = {r.account_id: tuple(r)[1:] for r in
-              streams.account_totals_stream(spark, landing, f"{scratch_dir}/totals", buckets=4).collect()}
+              streams.account_totals_stream(spark, landing, f"{scratch_dir}/totals").collect()}
     assert totals == {
         10: (4, 2, 25.0, dt.datetime(2024, 1, 3)),
         20: (2, 2, -3.0, dt.datetime(2024, 1, 7)),
     }
 
 
-def test_watermarked_daily_flows(spark, scratch_dir):
+# Made-up bookings: (transaction, booking day of January, arrival day, amount).
+_BOOKINGS = [(1, 1, 1, 5.0), (2, 1, 4, -2.0), (3, 1, 5, 9.0), (4, 60, 2, 1.0), (5, 3, 3, 4.0), (6, 20, 20, None)]
+
+
+@pytest.mark.parametrize("files", [1, 3, 6])
+def test_daily_flows_drop_only_late_rows(spark, scratch_dir, files):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
-    day = lambda d: dt.datetime(2024, 1, d, 12)
-    # Late rows are judged against the watermark of the batch before, so the
-    # day-2 row lands two batches after the watermark has passed it.
-    batches = [
-        [(1, 10, day(1), 5.0), (2, 10, day(1), -2.0)],
-        [(3, 10, day(10), 1.0)],
-        [(5, 10, day(9), 4.0)],
-        [(4, 10, day(2), 9.0)],
-        [(6, 10, day(20), 1.0)],
+    start = dt.datetime(2024, 1, 1, 12)
+    rows = [
+        (t, 10, start + dt.timedelta(days=booked - 1), amount, "COMPRA", arrived, arrived, False)
+        for t, booked, day, amount in _BOOKINGS
+        for arrived in [dt.datetime(2024, 1, day, 23, tzinfo=dt.timezone.utc)]
     ]
-    for i, rows in enumerate(batches):
-        df = spark.createDataFrame(
-            [(t, a, when, amt, "COMPRA", _t(i), _t(i), False) for t, a, when, amt in rows], TRANSACTIONS.raw_schema
-        )
-        _land(spark, landing, f"f{i}", df)
-    flows = {(r.account_id, r.booking_date): (r.total_credits, r.total_debits)
-             for r in streams.daily_flows_stream(spark, landing, f"{scratch_dir}/flows").collect()}
-    assert flows[(10, dt.date(2024, 1, 1))] == (5.0, 2.0)
-    assert (10, dt.date(2024, 1, 2)) not in flows
-    assert flows[(10, dt.date(2024, 1, 10))] == (1.0, 0.0)
-    assert flows[(10, dt.date(2024, 1, 9))] == (4.0, 0.0)
+    for i in range(files):
+        _land(spark, landing, f"f{i}", spark.createDataFrame(rows[i::files], TRANSACTIONS.raw_schema))
+    result = streams.daily_flows_stream(spark, landing, f"{scratch_dir}/flows")
+    flows = {r.booking_date: tuple(r)[2:] for r in result.collect()}
+    # Only transaction 3 came over three days late; the booking dated ahead closes no day.
+    assert flows == {
+        dt.date(2024, 1, 1): (2, 5.0, 2.0),
+        dt.date(2024, 1, 3): (1, 4.0, 0.0),
+        dt.date(2024, 1, 20): (1, 0.0, 0.0),
+        dt.date(2024, 2, 29): (1, 1.0, 0.0),
+    }
 
 
 def test_account_totals_resume_without_double_counting(spark, scratch_dir):
@@ -142,9 +145,9 @@ def test_account_totals_resume_without_double_counting(spark, scratch_dir):
     land(0)
     land(1)
     first = {r.account_id: (r.transaction_rows, r.transactions, r.total_amount)
-             for r in streams.account_totals_stream(spark, landing, root, buckets=4).collect()}
+             for r in streams.account_totals_stream(spark, landing, root).collect()}
     assert first == {10: (3, 2, 18.0)}
     land(2)
     resumed = {r.account_id: (r.transaction_rows, r.transactions, r.total_amount)
-               for r in streams.account_totals_stream(spark, landing, root, buckets=4).collect()}
+               for r in streams.account_totals_stream(spark, landing, root).collect()}
     assert resumed == {10: (4, 3, 19.0), 20: (1, 1, 2.0)}
