@@ -34,8 +34,11 @@ def newest_change_before_arrival(raw: DataFrame, buckets: int | None = None) ->
         splits = []
     from pyspark.ml.feature import Bucketizer
 
-    edges = [float("-inf")] + splits + [float("inf")]
-    ranged = Bucketizer(splits=edges, inputCol="_i", outputCol="_r").transform(per_instant)
+    if splits:
+        edges = [float("-inf")] + splits + [float("inf")]
+        ranged = Bucketizer(splits=edges, inputCol="_i", outputCol="_r").transform(per_instant)
+    else:
+        ranged = per_instant.withColumn("_r", F.lit(0.0))
     range_max = ranged.groupBy("_r").agg(F.max("_mu").alias("_rm"))
     # Ranges are few (one per bucket), so a window over all of them is cheap.
     prior_ranges = range_max.select(

@@ -27,13 +27,12 @@ FEATURES = (
     "negative_accounts",
     "has_accounts",
     "cards",
-    "card_utilization",
+    "card_utilization_log",
     "maxed_cards",
     "has_cards",
     "transactions_log",
     "debit_share",
     "amount_volatility_log",
-    "other_loans",
 )
 
 
@@ -61,9 +60,8 @@ def borrower_features(current: dict[str, DataFrame]) -> DataFrame:
         F.try_divide(F.count_if(F.col("amount") < 0), F.count(F.lit(1))).alias("debit_share"),
         F.stddev_samp("amount").alias("amount_volatility"),
     )
-    loans = current["loans"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("loans_held"))
     base = current["customers"].select("customer_id").where(F.col("customer_id").isNotNull())
-    return rollups.attach(base, "customer_id", accounts, cards, activity, loans)
+    return rollups.attach(base, "customer_id", accounts, cards, activity)
 
 
 def labelled_loans(current: dict[str, DataFrame]) -> DataFrame:
@@ -92,13 +90,12 @@ def loan_features(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
         z("negative_accounts").alias("negative_accounts"),
         F.col("accounts").isNotNull().cast("double").alias("has_accounts"),
         z("cards").alias("cards"),
-        F.least(z("card_utilization"), F.lit(10.0)).alias("card_utilization"),
+        _signed_log(z("card_utilization")).alias("card_utilization_log"),
         z("maxed_cards").alias("maxed_cards"),
         F.col("cards").isNotNull().cast("double").alias("has_cards"),
         F.log1p(z("transactions")).alias("transactions_log"),
         z("debit_share").alias("debit_share"),
         F.log1p(z("amount_volatility")).alias("amount_volatility_log"),
-        (z("loans_held") - 1).alias("other_loans"),
     )
 
 
@@ -113,7 +110,7 @@ def loan_default_scores(current: dict[str, DataFrame], as_of: Column, reg_param:
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = loan_features(current, as_of)
+    data = loan_features(current, as_of).persist()
     train = data.where(~is_held_out(F.col("loan_id")))
     test = data.where(is_held_out(F.col("loan_id")))
     pipeline = Pipeline(

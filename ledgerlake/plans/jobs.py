@@ -464,10 +464,15 @@ def run_approx_balance_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def run_approx_account_transaction_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per account: exact rows and estimated distinct transactions (exact when under 100)."""
+    """Per account: rows and distinct transactions.
+
+    The counts are exact: most accounts have few transactions, for which a sketch
+    is larger than the ids, and counting spreads a busy account over its ids.
+    """
     tx = _gold_transactions(spark, raw_dir).where(F.col("account_id").isNotNull())
-    est = sketches.approx_distinct(tx, ["account_id"], "transaction_id")
-    return est.select("account_id", F.col("rows").alias("transaction_rows"), F.col("distinct").alias("transactions"))
+    return tx.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("transaction_rows"), F.count_distinct("transaction_id").alias("transactions")
+    )
 
 
 def run_approx_top_descriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -510,7 +515,7 @@ def run_stream_account_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_stream_daily_flows_watermarked(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per account and booking day, credit and debit totals behind a three-day watermark."""
+    """Per account and booking day, credit and debit totals without rows over three days late."""
     root = _stream_root(spark, "stream_daily_flows")
     return streams.daily_flows_stream(spark, streams.replica_source(raw_dir, TRANSACTIONS), root)
 

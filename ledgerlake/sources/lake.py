@@ -27,8 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints: the session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names storage that every executor
-    reaches.  Where the session has none (a local session), one is set under
-    the session's warehouse folder.
+    reaches, and a session without one is an error.  A local session without
+    one gets a folder under its warehouse folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(_CHECKPOINT_CONF, None)
@@ -37,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"{_CHECKPOINT_CONF} must name a folder that every executor reaches")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     sc.setCheckpointDir(f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir().rstrip("/")
@@ -67,11 +69,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a progress record) through the cluster file system."""
+    """Write a small text file (a progress record) through the cluster file system.
+
+    The text goes to a hidden file first, which then takes its name, so a
+    reader never finds half a record.
+    """
     p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    draft, _ = _hadoop_path(spark, f"{p.getParent()}/.{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, p):
+        fs.delete(p, False)
+        fs.rename(draft, p)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

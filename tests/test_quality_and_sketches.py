@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import ACCOUNT_TYPES
 from ledgerlake.operators import quality, sketches
+from ledgerlake.operators.profile import profile_replica
 from ledgerlake.plans import jobs, loads
+from ledgerlake.sources.replicas import read_replica
 from ledgerlake.sources.schemas import ACCOUNTS
 
 DAY = dt.date(2024, 1, 1)
@@ -133,3 +135,15 @@ def test_frequent_items_bound_with_tiny_capacity(spark):
     got = {r.key: r.approx_count for r in sketches.frequent_items(df, F.col("k"), 3, capacity).collect()}
     bound = len(keys) / (capacity + 1)
     assert "HEAVY" in got and 500 - bound <= got["HEAVY"] <= 500
+
+
+def test_profile_of_an_empty_replica_and_of_one_partition(spark, sf001):
+    raw = read_replica(spark, sf001, ACCOUNTS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    many = profile_replica(raw, ACCOUNTS).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert profile_replica(raw, ACCOUNTS).collect() == many
+        assert profile_replica(raw.limit(0), ACCOUNTS).first().row_count == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
