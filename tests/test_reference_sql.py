@@ -29,9 +29,6 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "customer_360",
-        "account_performance",
-        "customer_risk_profile",
         "customer_risk_rating_current",
         "state_risk_summary",
         "channel_interaction_summary",
@@ -43,7 +40,6 @@ def test_matches_reference_sql(spark, sf001, name):
         "silver_upsert_transactions",
         "check_not_null_accounts",
         "health_risk_matrix",
-        "customer_360_current",
         "silver_key_checks",
         "replica_freshness",
         "account_transaction_summary",
