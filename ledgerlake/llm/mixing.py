@@ -53,7 +53,8 @@ def domain_posteriors(
         share = F.when(F.col("domain") == domain, min(1.0, SAMPLE_PER_DOMAIN / size)).otherwise(share)
     sample = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
     hashing = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
-    examples = hashing.transform(words.join(sample.select(F.col(id_col).alias("doc_id"), number.alias("label")), "doc_id"))
+    marks = sample.select(F.col(id_col).alias("doc_id"), number.alias("label"))
+    examples = hashing.transform(words.join(F.broadcast(marks), "doc_id"))  # SAMPLE_PER_DOMAIN bounds them
     model = LogisticRegression(maxIter=20, regParam=0.01).fit(stored(examples.select("features", "label"), "examples"))
     scored = model.transform(hashing.transform(counted))
     return domains, stored(scored.select("doc_id", "tokens", vector_to_array("probability").alias("p")), "posteriors")

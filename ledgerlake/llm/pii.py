@@ -187,12 +187,11 @@ def replace_pii(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: s
 
     @F.pandas_udf("string")
     def replaced(text: pd.Series, surrogates: pd.Series) -> pd.Series:
-        return pd.Series([replace_entities(t, dict(s)) for t, s in zip(text, surrogates)], dtype=object)
+        pairs = zip(text, surrogates)
+        return pd.Series([t if s is None else replace_entities(t, dict(s)) for t, s in pairs], dtype=object)
 
     joined = docs.join(own, docs[id_col] == own["doc"], "left").drop("doc")
-    touched = joined.where(F.col("_surrogates").isNotNull())
-    touched = touched.withColumn(text_col, replaced(text_col, "_surrogates"))
-    return joined.where(F.col("_surrogates").isNull()).union(touched).drop("_surrogates")
+    return joined.withColumn(text_col, replaced(text_col, "_surrogates")).drop("_surrogates")
 
 
 def run_pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
