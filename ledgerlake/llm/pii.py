@@ -183,6 +183,7 @@ def replace_pii(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: s
         found.join(surrogates, ["kind", "value"])
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_set(entry)).alias("_surrogates"))
+        .withColumnRenamed("doc", "_doc")
     )
 
     @F.pandas_udf("string")
@@ -190,8 +191,8 @@ def replace_pii(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: s
         pairs = zip(text, surrogates)
         return pd.Series([t if s is None else replace_entities(t, dict(s)) for t, s in pairs], dtype=object)
 
-    joined = docs.join(own, docs[id_col] == own["doc"], "left").drop("doc")
-    return joined.withColumn(text_col, replaced(text_col, "_surrogates")).drop("_surrogates")
+    joined = docs.join(own, docs[id_col] == own["_doc"], "left")
+    return joined.withColumn(text_col, replaced(text_col, "_surrogates")).drop("_doc", "_surrogates")
 
 
 def run_pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
