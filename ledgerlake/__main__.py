@@ -2,6 +2,7 @@
 
     python -m ledgerlake list
     python -m ledgerlake customer_360 /data/replicas --show 20
+    python -m ledgerlake customer_360 /data/replicas --as-of 2024-07-01 --show 20
     python -m ledgerlake daily_bank_flows /data/replicas --output /data/reports/daily_bank_flows
 
 The Spark session comes from ``SparkSession.builder.getOrCreate()``, so
@@ -11,6 +12,7 @@ The Spark session comes from ``SparkSession.builder.getOrCreate()``, so
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from ledgerlake.plans import jobs
@@ -26,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("raw_dir", nargs="?", help="folder holding the rep_<entity>.parquet replicas")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--as-of", help="report date, such as 2024-07-01; today by default")
+    parser.add_argument("--now", help="audit time, such as 2024-07-01T00:00:00+00:00; the present by default")
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -39,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
-    result = getattr(jobs, f"run_{args.job}")(spark, args.raw_dir)
+    job = getattr(jobs, f"run_{args.job}")
+    clock = {k: v for k, v in (("as_of", args.as_of), ("now", args.now)) if k in inspect.signature(job).parameters}
+    result = job(spark, args.raw_dir, **clock)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledgerlake.__main__ import job_names, main
 
 
@@ -16,3 +18,14 @@ def test_run_writes_output(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/orphans"
     assert main(["orphan_rows", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_reports_follow_the_clock_or_a_given_date(spark, data_root, scratch_dir):
+    def ages(name: str, *options: str) -> dict:
+        out = f"{scratch_dir}/{name}"
+        assert main(["account_value_score", f"{data_root}/sf0.001", "--output", out, *options]) == 0
+        return {r.account_id: r.days_since_opening for r in spark.read.parquet(out).collect() if r.days_since_opening}
+
+    past, present = ages("past", "--as-of", "2024-07-01"), ages("present")
+    days = (dt.datetime.now(dt.timezone.utc).date() - dt.date(2024, 7, 1)).days
+    assert past and {present[k] - past[k] for k in past if k in present} <= {days - 1, days}
