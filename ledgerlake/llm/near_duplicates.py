@@ -11,7 +11,8 @@ copies from growing into all pairs:
    shares most buckets with others;
 3. members outside a bucket's largest component are compared with one of its
    members, another one in each bucket, as long as that finds links;
-4. members of a bucket that are still in different components are compared.
+4. members of a bucket that are still in different components are compared in
+   blocks: a task gets the sets of two blocks once, not a row for each pair.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: At a similarity of 0.8, a pair shares no band with probability (1 - 0.8 ** 4) ** 24, 3 in a million.
 BANDS, BAND_VALUES = 24, 4
+#: A block of a bucket holds about so many documents or shingles, whichever is reached first.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 19
+#: Shingles counted at a time when two blocks are compared.
+COUNTED_SHINGLES = 1 << 11
 
 _PERMUTATIONS = BANDS * BAND_VALUES // 2
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
@@ -134,6 +139,68 @@ def _across(left: DataFrame, right: DataFrame, close: Callable[[str, str], Colum
     return pairs.select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
 
 
+def block_links(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that join all components which any such link joins, and no more."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, np.count_nonzero(holders > 1), COUNTED_SHINGLES):
+        part = slice(*np.searchsorted(column, [at, at + COUNTED_SHINGLES]))
+        holds = np.zeros((len(sets), COUNTED_SHINGLES), np.float32)
+        holds[row[part], column[part] - at] = 1
+        common += holds @ holds.T
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    links, components = [], components.copy()
+    while True:
+        apart = similar & (components[:, None] != components)
+        rows = np.flatnonzero(apart.any(axis=1))
+        if not len(rows):
+            return links
+        for a, b in zip(rows, apart[rows].argmax(axis=1)):
+            if components[a] != components[b]:
+                links.append((int(ids[a]), int(ids[b])))
+                components[components == components[a]] = components[b]
+
+
+def _compare_blocks(placed: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components of a bucket, from every pair of its members in different ones.
+
+    The largest component of a bucket is not compared with itself. Buckets of
+    two have been settled by their hub.
+    """
+    main = F.max(F.struct("n", "component", "weight"))
+    cuts = parts.groupBy("band").agg(main.alias("main"), F.sum("weight").alias("weight"), F.sum("n").alias("members"))
+    cuts = cuts.where("members > 2").select(
+        "band",
+        F.col("main.component").alias("main"),
+        F.ceil("main.weight").alias("inner"),
+        F.ceil(F.col("weight") - F.col("main.weight")).alias("outer"),
+    )
+    inside, spread = F.col("component") == F.col("main"), F.xxhash64("doc")
+    own = F.when(inside, F.col("outer") + F.pmod(spread, "inner")).otherwise(F.pmod(spread, "outer"))
+    others = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))
+    blocks = placed.join(cuts, "band").select("band", "doc", "component", own.alias("own"), F.explode(others).alias("other"))
+    blocks = blocks.where("own <> other").select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "component"
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        found = block_links(
+            group["doc"].to_numpy(),
+            group["component"].to_numpy(),
+            [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()],
+            percent,
+        )
+        return pa.table([pa.array([link[k] for link in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    groups = blocks.join(sets, "doc").groupBy("band", "i", "j")
+    return groups.applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame,
     n_words: int = SHINGLE_WORDS,
@@ -187,7 +254,8 @@ def near_duplicates(
         placed = stored(placed.join(spread.where("lo < hi").select("band"), "band"), "split-buckets")
         # One member of each bucket's largest component, another one in each bucket, against the other components.
         pick = F.max(F.struct(F.xxhash64("doc", "band").alias("order"), "doc", "size"))
-        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), pick.alias("pick"))
+        weight = F.sum(F.col("size") / BLOCK_SHINGLES + 1 / BLOCK_DOCS)
+        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), pick.alias("pick"), weight.alias("weight"))
         largest = parts.groupBy("band").agg(F.max(F.struct("n", "component", "pick")).alias("main"))
         largest = largest.select("band", "main.component", "main.pick.doc", "main.pick.size")
         pairs = _across(placed, largest, close).join(tested, ["a", "b"], "left_anti")
@@ -198,9 +266,7 @@ def near_duplicates(
             break
         links = links.union(more)
 
-    # Members of one bucket that are still in different components.
-    rest = _across(placed, placed, close).join(tested, ["a", "b"], "left_anti")
-    more = stored(_similar(rest, sets, percent), "similar")
+    more = stored(_compare_blocks(placed, parts, sets, percent), "similar")
     if not more.isEmpty():
         found = connected_components(links.union(more))
     return members.join(found, F.col("head") == F.col("id"), "left").select(

@@ -91,6 +91,35 @@ def test_near_duplicates_linked_through_a_chain(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {0}
 
 
+def test_every_pair_of_a_large_bucket_is_compared(spark, monkeypatch):
+    """Edited copies of one text, similar to some others or to none, over several small blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 16)
+    rng = np.random.default_rng(3)
+    texts = []
+    for k in range(150):
+        words = [f"w{j}" for j in range(100)]
+        for at in rng.integers(0, 100, k % 15):
+            words[at] = f"new{rng.integers(40)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(w, w[1:])) for w in map(str.split, texts)]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 10 < len(set(component)) < 140
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df, n_words=2).collect()}
+    assert found == dict(enumerate(component))
+
+
+def test_block_links_join_components_once():
+    sets = [np.arange(k, k + 20, dtype=np.uint64) for k in (0, 1, 2, 50, 51, 90)]
+    links = near_duplicates.block_links(np.arange(6), np.array([0, 0, 2, 3, 4, 5]), sets, 80)
+    assert len(links) == 2 and {frozenset(link) for link in links} >= {frozenset((3, 4))}
+
+
 def test_line_cleaning(docs):
     rows = {r.doc_id: r for r in line_cleaning.clean_lines(docs).collect()}
     assert rows[0].n_words == 0 and not rows[0].kept
