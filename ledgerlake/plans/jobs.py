@@ -214,46 +214,48 @@ def run_orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- silver loads, gold refreshes and the lake refresh ----------------------
 #
-# These jobs write.  Each run creates its own lake (a catalog database and a
-# folder) under the session's shared checkpoint folder, so runs never collide.
+# These jobs write.  Loads, refreshes and merges go into `lake` where one is
+# given, so that a later run continues from its tables.  Otherwise each run
+# creates its own lake (a catalog database and a folder) under the session's
+# shared checkpoint folder, so runs never collide.
 
 
-def _silver_load(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def _silver_load(spark: SparkSession, raw_dir: str, name: str, lake: Lake | None) -> DataFrame:
     entity = BY_NAME[name]
-    lake = Lake.fresh(spark, f"silver_{name}")
-    lake.create_table(entity.silver_name, entity.silver_schema)
+    lake = lake or Lake.fresh(spark, f"silver_{name}")
+    lake.ensure_table(entity.silver_name, entity.silver_schema)
     loads.incremental_load(lake, read_replica(spark, raw_dir, entity), entity)
     return lake.read(entity.silver_name)
 
 
-def run_silver_load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the customers replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "customers")
+def run_silver_load_customers(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the customers replica into its silver table."""
+    return _silver_load(spark, raw_dir, "customers", lake)
 
 
-def run_silver_load_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the accounts replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "accounts")
+def run_silver_load_accounts(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the accounts replica into its silver table."""
+    return _silver_load(spark, raw_dir, "accounts", lake)
 
 
-def run_silver_load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the transactions replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "transactions")
+def run_silver_load_transactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the transactions replica into its silver table."""
+    return _silver_load(spark, raw_dir, "transactions", lake)
 
 
-def run_silver_load_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the loans replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "loans")
+def run_silver_load_loans(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the loans replica into its silver table."""
+    return _silver_load(spark, raw_dir, "loans", lake)
 
 
-def run_silver_load_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the credit cards replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "credit_cards")
+def run_silver_load_credit_cards(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the credit cards replica into its silver table."""
+    return _silver_load(spark, raw_dir, "credit_cards", lake)
 
 
-def run_silver_load_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Incremental load of the customer interactions replica into an empty silver table."""
-    return _silver_load(spark, raw_dir, "customer_interactions")
+def run_silver_load_customer_interactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Incremental load of the customer interactions replica into its silver table."""
+    return _silver_load(spark, raw_dir, "customer_interactions", lake)
 
 
 def run_silver_rerun_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -266,50 +268,53 @@ def run_silver_rerun_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lake.read(ACCOUNTS.silver_name)
 
 
-def _gold_refresh(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def _gold_refresh(spark: SparkSession, raw_dir: str, name: str, lake: Lake | None) -> DataFrame:
     entity = BY_NAME[name]
-    lake = Lake.fresh(spark, f"gold_{name}")
-    create_lake_tables(lake, [entity])
+    lake = lake or Lake.fresh(spark, f"gold_{name}")
+    loads.ensure_lake_tables(lake, [entity])
     loads.incremental_load(lake, read_replica(spark, raw_dir, entity), entity)
     loads.refresh_gold(lake, entity)
     return lake.read(entity.name)
 
 
-def run_gold_refresh_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_customers(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold customers from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "customers")
+    return _gold_refresh(spark, raw_dir, "customers", lake)
 
 
-def run_gold_refresh_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_accounts(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold accounts from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "accounts")
+    return _gold_refresh(spark, raw_dir, "accounts", lake)
 
 
-def run_gold_refresh_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_transactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold transactions from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "transactions")
+    return _gold_refresh(spark, raw_dir, "transactions", lake)
 
 
-def run_gold_refresh_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_loans(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold loans from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "loans")
+    return _gold_refresh(spark, raw_dir, "loans", lake)
 
 
-def run_gold_refresh_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_credit_cards(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold credit cards from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "credit_cards")
+    return _gold_refresh(spark, raw_dir, "credit_cards", lake)
 
 
-def run_gold_refresh_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_gold_refresh_customer_interactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Full refresh of gold customer interactions from its first-loaded silver table."""
-    return _gold_refresh(spark, raw_dir, "customer_interactions")
+    return _gold_refresh(spark, raw_dir, "customer_interactions", lake)
 
 
-def run_bank_refresh(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME) -> DataFrame:
-    """End-to-end first run on an empty lake; returns the rows of every table written."""
-    lake = Lake.fresh(spark, "bank")
+def run_bank_refresh(
+    spark: SparkSession, raw_dir: str, as_of=REPORT_DATE, now=REPORT_TIME, lake: Lake | None = None
+) -> DataFrame:
+    """End-to-end refresh of a lake, a new one by default; returns the rows of every table written."""
+    lake = lake or Lake.fresh(spark, "bank")
+    loads.ensure_lake_tables(lake)
     raws = {e.name: read_replica(spark, raw_dir, e) for e in ENTITIES}
-    return loads.bank_refresh(lake, raws, as_of, now).tables
+    return loads.bank_refresh(lake, raws, as_of, now, create=False).tables
 
 
 def run_seed_smoke_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -320,40 +325,40 @@ def run_seed_smoke_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return loads.seed_tables(lake, raws, 10)
 
 
-def _upsert(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def _upsert(spark: SparkSession, raw_dir: str, name: str, lake: Lake | None) -> DataFrame:
     entity = BY_NAME[name]
-    lake = Lake.fresh(spark, f"current_{name}")
-    return loads.upsert_load(lake, read_replica(spark, raw_dir, entity), entity, entity.silver_name)
+    lake = lake or Lake.fresh(spark, f"current_{name}")
+    return loads.upsert_load(lake, read_replica(spark, raw_dir, entity), entity, f"current_{name}")
 
 
-def run_silver_upsert_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_customers(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the customers replica into a current-state table."""
-    return _upsert(spark, raw_dir, "customers")
+    return _upsert(spark, raw_dir, "customers", lake)
 
 
-def run_silver_upsert_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_accounts(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the accounts replica into a current-state table."""
-    return _upsert(spark, raw_dir, "accounts")
+    return _upsert(spark, raw_dir, "accounts", lake)
 
 
-def run_silver_upsert_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_transactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the transactions replica into a current-state table."""
-    return _upsert(spark, raw_dir, "transactions")
+    return _upsert(spark, raw_dir, "transactions", lake)
 
 
-def run_silver_upsert_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_loans(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the loans replica into a current-state table."""
-    return _upsert(spark, raw_dir, "loans")
+    return _upsert(spark, raw_dir, "loans", lake)
 
 
-def run_silver_upsert_credit_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_credit_cards(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the credit cards replica into a current-state table."""
-    return _upsert(spark, raw_dir, "credit_cards")
+    return _upsert(spark, raw_dir, "credit_cards", lake)
 
 
-def run_silver_upsert_customer_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_silver_upsert_customer_interactions(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the customer interactions replica into a current-state table."""
-    return _upsert(spark, raw_dir, "customer_interactions")
+    return _upsert(spark, raw_dir, "customer_interactions", lake)
 
 
 def _daily(spark: SparkSession, raw_dir: str, entity) -> tuple[DataFrame, DataFrame]:

@@ -56,6 +56,13 @@ def create_lake_tables(lake: Lake, entities=ENTITIES) -> None:
         lake.create_table(e.name, e.gold_schema)
 
 
+def ensure_lake_tables(lake: Lake, entities=ENTITIES) -> None:
+    """Create the silver and gold tables that the lake lacks; the others keep their rows."""
+    for e in entities:
+        lake.ensure_table(e.silver_name, e.silver_schema)
+        lake.ensure_table(e.name, e.gold_schema)
+
+
 def incremental_load(lake: Lake, raw: DataFrame, entity: Entity, mode: str = "append") -> cdc.LoadStats:
     """One incremental load of a replica into its silver table.
 

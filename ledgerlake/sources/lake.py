@@ -126,6 +126,19 @@ class Lake:
         self.spark.createDataFrame([], schema).write.parquet(location)
         self.spark.catalog.createTable(f"{self.database}.{table}", path=location, source="parquet", schema=schema)
 
+    def ensure_table(self, table: str, schema: T.StructType) -> None:
+        """Create the table unless the lake has it; an existing one keeps its rows.
+
+        Fails where the lake's folder holds the table but the session's catalog
+        does not know it, as after a restart without a persistent catalog.
+        """
+        if self.has_table(table):
+            return
+        path, fs = _hadoop_path(self.spark, f"{self.root}/{table}")
+        if fs.exists(path):
+            raise ValueError(f"{path} holds files, but the catalog has no table {self.qualified(table)}")
+        self.create_table(table, schema)
+
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
