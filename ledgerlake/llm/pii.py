@@ -56,16 +56,23 @@ _FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTE
 #: Texts without any of these, and without a title, hold no entity.
 _MARKS = re.compile(r"[\d@=:]")
 _TITLE_TEXTS = tuple(f"{t}{end}" for ts in TITLES.values() for t in ts for end in (" ", ". "))
+#: Attempts at one length before a surrogate gets another character.
+LONGER_AFTER = 4
 _GROUPS = {"secret_": "value", "name_": "name"}
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of every entity; a name's kind tells the gender of its title."""
+    """(start, end, kind, value) of every entity; a name's kind tells the gender of its title.
+
+    A value without a letter or digit, such as a password masked by stars, tells nothing and is none.
+    """
     if not _MARKS.search(text) and not any(t in text for t in _TITLE_TEXTS):
         return
     for match in _FIND.finditer(text):
         group = next(f"{k}_" for k in PATTERNS if match[f"{k}_"] is not None)
         part = _GROUPS.get(group, group)
+        if not any(c.isalpha() or c.isdigit() for c in match[part]):
+            continue
         kind = group[:-1]
         if kind == "name":
             title = match[0].split()[0].rstrip(".")
@@ -102,15 +109,21 @@ class Draws:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity, of the same type and form."""
+    """The replacement of an entity, of the same type and form.
+
+    Later attempts are longer, so that one is free however many entities share a form.
+    """
     draw = Draws(key, kind, value, attempt)
+    more = attempt // LONGER_AFTER
     if kind == "email":
         name, _, domain = value.rpartition("@")
-        return f"{draw.alike(name)}@{draw.alike(domain.partition('.')[0])}.example"
+        return f"{draw.alike(name + more * 'x')}@{draw.alike(domain.partition('.')[0])}.example"
+    if not kind.startswith("name_"):
+        value += more * ("0" if value[-1].isdigit() else "x")
     if kind == "access_key":
         return value[:4] + draw.alike(value[4:])
     if kind == "ip":
-        return ".".join(["10", *(str(draw.below(256)) for _ in range(3))])
+        return ".".join(["10", *(str(draw.below(256)) for _ in range(3 + more))])
     if kind == "phone":
         code = re.match(r"\+\d+", value)
         return value[: code.end()] + draw.alike(value[code.end() :]) if code else draw.alike(value)

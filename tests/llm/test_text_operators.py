@@ -182,6 +182,15 @@ def test_held_out_accuracy(spark, data_root):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_surrogates_where_few_are_free(spark):
+    # Made-up secrets: a masked one, and more of one form than it has values.
+    assert not list(pii.find_entities("password: ******** and --@--.--"))
+    values = [(f"-----{k}",) for k in range(10)]
+    secrets = spark.createDataFrame(values, "value string").select(F.lit("secret").alias("kind"), "value")
+    drawn = {r.surrogate for r in pii.assign_surrogates(secrets, b"key").collect()}
+    assert len(drawn) == 10 and not drawn & {v for v, in values}
+
+
 def test_disguised_words():
     words = Counter(idiot=5, clown=5, the=50, nothing=9, loser=4)
     letters = toxicity.LetterModel(words)
