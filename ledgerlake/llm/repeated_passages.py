@@ -5,7 +5,9 @@ document with a smaller id; every word of such a window goes. Comparing all
 windows at once would move several times the corpus, so each window is filed
 under the least hash of its short phrases. Equal windows have equal phrases
 and meet, and consecutive windows mostly share their least phrase, so one row
-carries a whole run of them.
+carries a whole run of them. Phrases with very many windows, estimated from a
+sample, would fill one task; their windows are filed one by one under their own
+hash.
 """
 
 from __future__ import annotations
@@ -18,16 +20,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import map_texts, read_table
-from ledgerlake.llm.words import join_words, mixed, run_hashes, split_words, word_runs
+from ledgerlake.llm.words import Words, join_words, mixed, run_hashes, split_words, word_runs
 
 WINDOW_WORDS = 13
 PHRASE_WORDS = 4
+#: Windows under one phrase from which on they are filed one by one.
+HOT_WINDOWS = 1 << 16
+#: One in so many documents is read to estimate them.
+SAMPLED = 32
 
 _RUNS = "phrase bigint, doc bigint, start int, n int, windows binary"
 
 
-def window_runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
-    """Runs of windows by their least phrase, with 32 bits of each window's hash.
+def least_phrases(words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    """The least hash of a phrase in each window of `size` words that starts at `at`."""
+    phrases = run_hashes(words.hash, np.arange(len(words.hash) - PHRASE_WORDS + 1), np.arange(PHRASE_WORDS, len(words.hash) + 1))
+    least = phrases[at]
+    for k in range(1, size - PHRASE_WORDS + 1):
+        np.minimum(least, phrases[at + k], out=least)
+    return least
+
+
+def hot_phrases(docs: DataFrame, size: int, id_col: str, text_col: str) -> np.ndarray:
+    """Phrases that about HOT_WINDOWS windows or more are filed under, sorted."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        words = split_words(batch.column(1))
+        at, _ = word_runs(words, size)
+        if not len(at):
+            return None
+        phrases, n = np.unique(least_phrases(words, at, size), return_counts=True)
+        return pa.record_batch([pa.array(phrases.view(np.int64)), pa.array(n)], ["phrase", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLED)) == 0)
+    counts = map_texts(sample, [id_col, text_col], "phrase bigint, n bigint", count).groupBy("phrase").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * SAMPLED >= HOT_WINDOWS).select("phrase").collect()
+    return np.sort(np.array([r.phrase for r in found], np.int64).view(np.uint64))
+
+
+def window_runs(batch: pa.RecordBatch, size: int, hot: np.ndarray = np.zeros(0, np.uint64)) -> pa.RecordBatch | None:
+    """Runs of windows by their least phrase, with each window's hash; windows of `hot` phrases go by their own hash.
 
     Of equal runs in one slice of documents only that of the smallest id needs
     comparing with others; the rest surely repeat it. They leave `windows` NULL
@@ -38,10 +70,10 @@ def window_runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
     at, windows = word_runs(words, size)
     if not len(at):
         return None
-    phrases = run_hashes(words.hash, np.arange(len(words.hash) - PHRASE_WORDS + 1), np.arange(PHRASE_WORDS, len(words.hash) + 1))
-    least = phrases[at]
-    for k in range(1, size - PHRASE_WORDS + 1):
-        np.minimum(least, phrases[at + k], out=least)
+    least = least_phrases(words, at, size)
+    if len(hot):
+        is_hot = hot[np.minimum(np.searchsorted(hot, least), len(hot) - 1)] == least
+        least = np.where(is_hot, windows, least)
     new = np.ones(len(at), bool)
     new[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)
     first = np.flatnonzero(new)
@@ -56,8 +88,8 @@ def window_runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
     sure[order] = ids[order] > smallest
     keys = np.where(sure, mixed(content + ids.astype(np.uint64)), least[first])
     lengths = np.where(sure, 0, ends - first)
-    offsets = np.concatenate([[0], 4 * np.cumsum(lengths)]).astype(np.int32)
-    packed = (windows >> np.uint64(32)).astype(np.uint32)[np.repeat(~sure, ends - first)]
+    offsets = np.concatenate([[0], 8 * np.cumsum(lengths)]).astype(np.int32)
+    packed = windows[np.repeat(~sure, ends - first)]
     valid = pa.py_buffer(np.packbits(~sure, bitorder="little"))
     return pa.record_batch(
         [
@@ -84,13 +116,12 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n = batch.column(2).to_numpy(), batch.column(3).to_numpy()
         sure = np.asarray(batch.column(4).is_null())
         yield pa.record_batch([pa.array(doc[sure]), pa.array(start[sure]), pa.array(n[sure])], ["doc", "start", "n"])
-        packed = np.frombuffer(b"".join(batch.column(4).drop_null().to_pylist()), np.uint32)
+        window = np.frombuffer(b"".join(batch.column(4).drop_null().to_pylist()), np.uint64)
         phrase, doc, start, n = phrase[~sure], doc[~sure], start[~sure], n[~sure]
         if not len(phrase):
             continue
         row = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        window = mixed(phrase[row] ^ mixed(packed.astype(np.uint64) + np.uint64(1)))
         if seen_phrase != phrase[0]:
             seen, seen_doc = seen[:0], seen_doc[:0]
         every, every_doc = np.concatenate([seen, window]), np.concatenate([seen_doc, doc[row]])
@@ -122,7 +153,8 @@ def remove_repeated_passages(
     window and loses nothing. Ids must be unique; other columns are not read.
     """
     n = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    runs = map_texts(docs, [id_col, text_col], _RUNS, lambda batch: window_runs(batch, n_words))
+    hot = hot_phrases(docs, n_words, id_col, text_col)
+    runs = map_texts(docs, [id_col, text_col], _RUNS, lambda batch: window_runs(batch, n_words, hot))
     found = (
         runs.repartition(int(n), "phrase")
         .sortWithinPartitions("phrase", "doc")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from ledgerlake.llm import (
     topk_search,
     toxicity,
 )
-from ledgerlake.llm.words import WORD_PATTERN
+from ledgerlake.llm.words import WORD_PATTERN, split_words, word_runs
 
 COMMON = " ".join(f"shared{k}" for k in range(40))
 #: Made-up texts: NULL, empty, blank, tiny, repeated, long and oddly encoded ones.
@@ -76,6 +77,35 @@ def test_repeated_passages(docs):
         assert (row.n_words, row.n_removed, row.kept) == (len(own), len(gone), " ".join(kept))
 
 
+def test_distinct_windows_of_one_phrase():
+    # So many that pairs of them share half the bits of their hashes.
+    text = [f"w{k}" for k in range(100_000)]
+    found = split_words(pa.array([" ".join(text)]))
+    at, hashes = word_runs(found, repeated_passages.PHRASE_WORDS)
+    k = int(at[np.argmin(hashes)])
+    phrase = " ".join(text[k : k + repeated_passages.PHRASE_WORDS])
+    texts = pa.array([f"{phrase} {n} b c d e f g h i" for n in range(300_000)])
+    batch = pa.record_batch([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+
+    def removed(hot):
+        parts = [batch.slice(at, 50_000) for at in range(0, len(texts), 50_000)]
+        runs = pa.Table.from_batches([repeated_passages.window_runs(part, 13, *hot) for part in parts])
+        rows = runs.sort_by([("phrase", "ascending"), ("doc", "ascending")]).combine_chunks()
+        return runs, sum(found.num_rows for found in repeated_passages.repeats(iter(rows.to_batches(10_000))))
+
+    runs, n = removed([])
+    assert n == 0 and len(runs["phrase"].unique()) < 1000
+    runs, n = removed([np.sort(hashes)[:1]])
+    assert n == 0 and len(runs["phrase"].unique()) > 299_000
+
+
+def test_hot_phrases(docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    monkeypatch.setattr(repeated_passages, "HOT_WINDOWS", 2)
+    assert len(repeated_passages.hot_phrases(docs, 13, "doc_id", "text"))
+    test_repeated_passages(docs)
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, n_words=2).collect()}
     assert found[0] == (0, 0) and found[1] == (0, 1) and found[3] == (1, 3)
