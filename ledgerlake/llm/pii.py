@@ -3,7 +3,9 @@
 Every detected entity gets a replacement drawn with a secret key: the same
 entity gets the same one in every document, so references still agree, and a
 name keeps its gender and script, a number its grouping, a card its check
-digit. Drawn surrogates are compared across the whole corpus, and one that
+digit. First names and surnames are entities of their own, found after a title
+and then wherever the document repeats them; letter case and the grouping of a
+number make no difference. Drawn surrogates are compared across the whole corpus, and one that
 another entity has, or that is itself an entity of the corpus, is drawn again.
 """
 
@@ -38,6 +40,7 @@ SURNAMES = {
 TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Г-жа", "Госпожа"),
     "m": ("Mr", "Herr", "M", "Monsieur", "Señor", "Sr", "Г-н", "Господин"),
+    "": ("Dr", "Prof", "Professor", "Д-р", "Доктор", "Профессор"),
 }
 
 #: What is found, the first that fits a place first. A group named `value` is the part to replace.
@@ -50,7 +53,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "name": rf"\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"\b(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )+(?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Texts without any of these, and without a title, hold no entity.
@@ -58,26 +61,76 @@ _MARKS = re.compile(r"[\d@=:]")
 _TITLE_TEXTS = tuple(f"{t}{end}" for ts in TITLES.values() for t in ts for end in (" ", ". "))
 #: Attempts at one length before a surrogate gets another character.
 LONGER_AFTER = 4
+NAME_KINDS = ("name_f", "name_m", "surname")
 _GROUPS = {"secret_": "value", "name_": "name"}
 
 
+def _first_name_kind(titles: list[str], first: str, known: str | None) -> str:
+    """The kind of a first name, by the gender that its titles, the same name before or its own form tells."""
+    for gender in "fm":
+        if not set(titles).isdisjoint(TITLES[gender]):
+            return f"name_{gender}"
+    if known in ("name_f", "name_m"):
+        return known
+    for (_, gender), names in FIRST_NAMES.items():
+        if first.capitalize() in names:
+            return f"name_{gender}"
+    return "name_f" if first.lower().endswith(("a", "а", "я")) else "name_m"
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of every entity; a name's kind tells the gender of its title.
+    """(start, end, kind, value) of every entity, in order; the kind of a first name tells its gender.
 
     A value without a letter or digit, such as a password masked by stars, tells nothing and is none.
     """
     if not _MARKS.search(text) and not any(t in text for t in _TITLE_TEXTS):
         return
+    found, names, repeated = [], {}, set()
     for match in _FIND.finditer(text):
         group = next(f"{k}_" for k in PATTERNS if match[f"{k}_"] is not None)
         part = _GROUPS.get(group, group)
-        if not any(c.isalpha() or c.isdigit() for c in match[part]):
+        start, end, value = match.start(part), match.end(part), match[part]
+        if not any(c.isalpha() or c.isdigit() for c in value):
+            continue
+        if group != "name_":
+            found.append((start, end, group[:-1], value))
             continue
-        kind = group[:-1]
-        if kind == "name":
-            title = match[0].split()[0].rstrip(".")
-            kind = "name_f" if title in TITLES["f"] else "name_m"
-        yield match.start(part), match.end(part), kind, match[part]
+        titles = text[match.start() : start]
+        first, _, last = value.rpartition(" ")
+        names.setdefault(last.lower(), "surname")
+        if first:
+            names[first.lower()] = _first_name_kind(titles.replace(".", "").split(), first, names.get(first.lower()))
+            found.append((start, start + len(first), "name", first))
+        found.append((end - len(last), end, "name", last))
+        if titles != "M ":  # also a size or a unit, which says little about other places
+            repeated.update({first, last} - {""})
+    if repeated:
+        taken, k = found.copy(), 0
+        words = "|".join(map(re.escape, sorted(repeated)))
+        for match in re.finditer(rf"(?<![^\W\d_])(?:{words})(?![^\W\d_])", text, re.IGNORECASE):
+            while k < len(taken) and taken[k][1] <= match.start():
+                k += 1
+            free = k == len(taken) or taken[k][0] >= match.end()
+            if free and not match[0][0].islower() and match[0].lower() in names:
+                found.append((*match.span(), "name", match[0]))
+        found.sort()
+    for start, end, kind, value in found:
+        yield start, end, names[value.lower()] if kind == "name" else kind, value
+
+
+def same_form(kind: str, value: str) -> str:
+    """What all ways to write an entity have in common."""
+    if kind in ("phone", "card"):
+        return re.sub(r"[^\d+]", "", value)
+    return value.lower() if kind == "email" or kind in NAME_KINDS else value
+
+
+def written_like(kind: str, new: str, value: str) -> str:
+    """A surrogate with the grouping or capitals of the value that it replaces."""
+    if kind in ("phone", "card"):
+        digits = iter(new.lstrip("+"))
+        return re.sub(r"\d", lambda _: next(digits), value) + "".join(digits)
+    return new.upper() if kind in NAME_KINDS and value.isupper() else new
 
 
 class Draws:
@@ -109,7 +162,7 @@ class Draws:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity, of the same type and form.
+    """The replacement of an entity, given in its common form, of the same type.
 
     Later attempts are longer, so that one is free however many entities share a form.
     """
@@ -118,29 +171,31 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         name, _, domain = value.rpartition("@")
         return f"{draw.alike(name + more * 'x')}@{draw.alike(domain.partition('.')[0])}.example"
-    if not kind.startswith("name_"):
+    if kind not in NAME_KINDS:
         value += more * ("0" if value[-1].isdigit() else "x")
     if kind == "access_key":
         return value[:4] + draw.alike(value[4:])
     if kind == "ip":
         return ".".join(["10", *(str(draw.below(256)) for _ in range(3 + more))])
     if kind == "phone":
-        code = re.match(r"\+\d+", value)
-        return value[: code.end()] + draw.alike(value[code.end() :]) if code else draw.alike(value)
+        code = re.match(r"\+(?:[17]|\d\d)|", value)[0]
+        return code + draw.alike(value[len(code) :])
     if kind == "card":
         new = value[0] + draw.alike(value[1:])
         digits = [int(c) for c in new if c.isdigit()]
         rest = sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits[:-1])))
         return new[:-1] + str(-rest % 10)
-    if kind.startswith("name_"):
-        script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
-        first, ends = FIRST_NAMES[script, kind[-1]], SURNAMES[script]
-        last = ends[0][draw.below(len(ends[0]))] + "".join(
-            ends[1][draw.below(len(ends[1]))] for _ in range(1 + attempt // 4)
-        )
-        if kind == "name_f" and script == "cyrillic" and last.endswith("в"):
-            last += "а"
-        return f"{first[draw.below(len(first))]} {last}" if " " in value else last
+    if kind in NAME_KINDS:
+        script = "cyrillic" if re.search("[а-я]", value.lower()) else "latin"
+        starts, ends = SURNAMES[script]
+        if kind != "surname":
+            starts, more = FIRST_NAMES[script, kind[-1]], (attempt + 1) // 2
+        else:
+            more += 1
+        name = starts[draw.below(len(starts))] + "".join(ends[draw.below(len(ends))] for _ in range(more))
+        if kind == "surname" and value.endswith(("ва", "на", "ая")):
+            name = name[:-2] + "ая" if name.endswith("ий") else name + "а" * name.endswith("в")
+        return name
     return draw.alike(value)
 
 
@@ -148,24 +203,30 @@ def replace_entities(text: str, surrogates: dict[str, str]) -> str:
     """`text` with its entities replaced; those without a surrogate stay."""
     out, at = [], 0
     for start, end, kind, value in find_entities(text):
-        out += [text[at:start], surrogates.get(f"{kind}:{value}", value)]
+        new = surrogates.get(f"{kind}:{same_form(kind, value)}")
+        out += [text[at:start], value if new is None else written_like(kind, new, value)]
         at = end
     return "".join([*out, text[at:]])
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """(kind, value, surrogate) for distinct entities, with no surrogate used twice or equal to an entity."""
+    """(kind, value, surrogate) for distinct entities, with no surrogate used twice or equal to an entity.
+
+    Surrogates that differ only in letter case or grouping count as equal.
+    """
 
     @F.pandas_udf("string")
     def draw(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([surrogate(key, *row) for row in zip(kind, value, attempt)], dtype=object)
 
     drawn = entities.select("kind", "value", F.lit(0).alias("attempt"))
-    real = entities.select(F.col("value").alias("surrogate")).distinct().withColumn("taken", F.lit(True))
+    written = F.lower(F.regexp_replace("surrogate", r"[ .()-]", ""))
+    real = entities.select(F.col("value").alias("surrogate")).select(written.alias("plain")).distinct().withColumn("taken", F.lit(True))
     while True:
         drawn = stored(drawn.withColumn("surrogate", draw("kind", "value", "attempt")), "surrogates")
-        first = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("owner"))
-        checked = drawn.join(first, "surrogate").join(real, "surrogate", "left")
+        plain = drawn.withColumn("plain", written)
+        first = plain.groupBy("plain").agg(F.min(F.struct("kind", "value")).alias("owner"))
+        checked = plain.join(first, "plain").join(real, "plain", "left")
         clash = F.col("taken").isNotNull() | (F.col("owner") != F.struct("kind", "value"))
         checked = checked.select("kind", "value", "surrogate", "attempt", clash.alias("clash"))
         if checked.where("clash").isEmpty():
@@ -183,7 +244,7 @@ def replace_pii(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: s
         found = [
             (doc, kind, value)
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for kind, value in sorted({(k, v) for _, _, k, v in find_entities(text or "")})
+            for kind, value in sorted({(k, same_form(k, v)) for _, _, k, v in find_entities(text or "")})
         ]
         columns = zip(*found) if found else ([], [], [])
         types = (pa.int64(), pa.string(), pa.string())

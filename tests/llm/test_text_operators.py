@@ -221,6 +221,24 @@ def test_surrogates_where_few_are_free(spark):
     assert len(drawn) == 10 and not drawn & {v for v, in values}
 
 
+def test_mentions_of_one_entity_agree(spark):
+    # Made-up people, addresses and numbers.
+    text = (
+        "Mr. John Smith came. Smith said that John Smith left; Dr. Smith and Prof. John SMITH agree."
+        " Ann@Corp.test ann@corp.test 030-123-4567 (030) 123 4567 the smith"
+    )
+    df = spark.createDataFrame([(1, text), (2, "Mr. Smith")], "doc_id bigint, text string")
+    out = {r.doc_id: r.text for r in pii.replace_pii(df, b"key").collect()}
+    last = out[2].removeprefix("Mr. ")
+    first = out[1].split()[1]
+    assert last != "Smith" and first != "John"
+    start = f"Mr. {first} {last} came. {last} said that {first} {last} left; Dr. {last} and Prof. {first} {last.upper()} agree. "
+    assert out[1].startswith(start) and out[1].endswith(" the smith")
+    one, two, three, *four = out[1].removeprefix(start).removesuffix(" the smith").split(" ")
+    assert one == two != "ann@corp.test"
+    assert re.sub(r"\D", "", three) == re.sub(r"\D", "", "".join(four)) != "0301234567"
+
+
 def test_disguised_words():
     words = Counter(idiot=5, clown=5, the=50, nothing=9, loser=4)
     letters = toxicity.LetterModel(words)
