@@ -13,9 +13,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,17 @@ DISGUISES = {
 }
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _ODD = re.compile(r"[^\W_]*[^\W\d_][^\W_]*(?:[\W_]+[^\W_]+)+|.*\d|.*(.)\1\1")
-#: Four letters or more, each set apart by one space or sign.
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){3,}(?!\S)")
+_LETTER = rf"(?:[^\W_]|[{re.escape(''.join(c for c in DISGUISES if not c.isalnum()))}])"
+#: Three letters or more, each set apart by spaces or a sign.
+_SPACED = re.compile(rf"(?<![^\s\"'(]){_LETTER}(?:(?:\s{{1,3}}|[.*_-]){_LETTER}){{2,}}(?![^\W_])")
+#: Log probability that a writer cuts a word in two.
+CUT = -3.0
+#: Signs that, like spaces, set letters apart, and the readings of such letters that are followed at a time.
+GAPS, READINGS = ".*_-", 64
 
 
 class LetterModel:
-    """Log probability of a letter after two others, from counted words."""
+    """Log probabilities of a letter after two others and of whole words, from counted words."""
 
     def __init__(self, words: Counter[str]):
         pairs, triples, letters = Counter(), Counter(), Counter()
@@ -67,6 +73,8 @@ class LetterModel:
                 triples[padded[k - 2 : k + 1]] += n
                 pairs[padded[k - 2 : k]] += n
                 letters[padded[k]] += n
+        n_words = sum(words.values())
+        self.words = {w: math.log(0.9 * n / n_words) for w, n in words.items()}
         total = sum(letters.values()) + 1
         self.single = {c: 0.1 * n / total for c, n in letters.items()}
         self.triples = {t: 0.9 * n / pairs[t[:2]] for t, n in triples.items()}
@@ -74,24 +82,32 @@ class LetterModel:
     def log_prob(self, context: str, letter: str) -> float:
         return math.log(self.triples.get(context + letter, 0.0) + self.single.get(letter, 0.0) + 1e-9)
 
+    def word_score(self, word: str, letters: float) -> float:
+        """Log probability of a whole word, known or not, whose letters have the log probability `letters`."""
+        spelled = math.log(0.1) + letters + self.log_prob(f"^^{word}"[-2:], "$")
+        return max(spelled, self.words.get(word, spelled))
 
-def restore(token: str, model: LetterModel) -> str:
-    """The likeliest word behind a lower-case token.
 
-    Each run of one character gives one or two letters; signs between letters
-    may give none.
+def readings(run: str) -> dict[str, float]:
+    """Letters that a run of one character may stand for, and the log probability of each choice.
+
+    A run gives one or two letters; signs between letters may give none.
     """
+    c, n = run[0], len(run)
+    options = {"": -4.0 if c in DISGUISES else -2.0} if not c.isalnum() else {}
+    for letter in DISGUISES.get(c, c if c.isalpha() else ""):
+        cost = 0.0 if letter == c else -1.0
+        options[letter] = cost - (1.5 if n == 2 else 0)
+        if n > 1:
+            options[2 * letter] = cost - (0.5 if n > 2 else 0)
+    return options or {c: -2.0}
+
+
+def restore(token: str, model: LetterModel) -> str:
+    """The likeliest word behind a lower-case token."""
     states = {"^^": (0.0, "")}
     for run in re.finditer(r"(.)\1*", token):
-        c, n = run[1], len(run[0])
-        options = {"": -4.0 if c in DISGUISES else -2.0} if not c.isalnum() else {}
-        for letter in DISGUISES.get(c, c if c.isalpha() else ""):
-            cost = 0.0 if letter == c else -1.0
-            options[letter] = cost - (1.5 if n == 2 else 0)
-            if n > 1:
-                options[2 * letter] = cost - (0.5 if n > 2 else 0)
-        if not options:
-            options[c] = -2.0
+        options = readings(run[0])
         new: dict[str, tuple[float, str]] = {}
         for context, (score, word) in states.items():
             for letters, cost in options.items():
@@ -105,15 +121,57 @@ def restore(token: str, model: LetterModel) -> str:
     return max((score + model.log_prob(context, "$"), word) for context, (score, word) in states.items())[1]
 
 
-def words_of(text: str | None) -> set[str]:
-    """Distinct lower-case tokens, and those that letters set apart make up."""
+def read_words(text: str, model: LetterModel, joined: float = 0.0) -> list[str]:
+    """The likeliest words behind lower-case text in which a gap ends a word or, at the cost `joined`, means nothing."""
+    # By the word begun: score of all before it, score of its letters, and the words before, last first.
+    states: dict[str, tuple[float, float, tuple]] = {"": (0.0, 0.0, ())}
+    for run in re.finditer(r"(.)\1*", f"{text} ", re.DOTALL):
+        last = run.end() > len(text)
+        gap = run[1].isspace() or run[1] in GAPS
+        new: dict[str, tuple[float, float, tuple]] = {}
+        for word, (before, own, done) in states.items():
+            if gap and word:
+                ended = before + model.word_score(word, own), 0.0, (word, done)
+                if "" not in new or ended[0] > sum(new[""][:2]):
+                    new[""] = ended
+            if last:
+                continue
+            for letters, cost in ({"": joined} if gap else readings(run[0])).items():
+                if not letters and run[1] in DISGUISES:
+                    continue  # a sign that is set apart stands for a letter
+                longer, total = word, own
+                for letter in letters:
+                    total += model.log_prob(f"^^{longer}"[-2:], letter)
+                    longer += letter
+                if longer not in new or before + cost + total > sum(new[longer][:2]):
+                    new[longer] = before + cost, total, done
+        states = new
+        if len(new) > READINGS:
+            states = dict(nlargest(READINGS, new.items(), key=lambda item: item[1][0] + item[1][1]))
+    words, done = [], states[""][2] if "" in states else ()
+    while done:
+        word, done = done
+        words.append(word)
+    return words[::-1]
+
+
+def words_of(text: str | None, model: LetterModel | None = None) -> set[str]:
+    """Distinct lower-case tokens, and those that letters set apart make up: one word, or as many as `model` reads."""
     text = (text or "").lower()
     found = set(text.split())
-    for spaced in _SPACED.findall(text):
-        found.add(re.sub(r"[\W_]", "", spaced))
+    for match in _SPACED.finditer(text):
+        if any(map(str.isalpha, match[0])):
+            found.update(read_words(match[0], model) if model else [re.sub(r"[\W_]", "", match[0])])
     return found
 
 
+def cut_words(text: str | None, telling: Container[str], model: LetterModel) -> set[str]:
+    """Telling words that a space cuts in two, where one word is likelier than two."""
+    tokens = (text or "").lower().split()
+    pairs = {(a, b) for a, b in zip(tokens, tokens[1:]) if a + b in telling or not b[-1].isalnum() and _EDGE.sub("", a + b) in telling}
+    return {w for a, b in pairs for w in read_words(_EDGE.sub("", f"{a} {b}"), model, CUT) if w in telling}
+
+
 def plain_word(token: str, model: LetterModel | None) -> str:
     """A token without signs at its edges, restored where it looks disguised."""
     word = _EDGE.sub("", token)
@@ -178,7 +236,7 @@ def learn_toxicity(
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                sorted({lexicon[p] for w in words_of(t) if (p := plain_word(w, letters)) in lexicon})
+                sorted({lexicon[p] for w in words_of(t, letters) | cut_words(t, lexicon, letters) if (p := plain_word(w, letters)) in lexicon})
                 for t in batch.column(1).to_pylist()
             ]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["mark", "words"])
@@ -221,7 +279,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         telling, weights = memory[0], defaultdict(float, shared.value.weights)
         totals = []
         for text in batch.column(1).to_pylist():
-            found = set(map(telling, words_of(text)))
+            found = set(map(telling, words_of(text, shared.value.letters)))
+            found |= cut_words(text, shared.value.weights, shared.value.letters)
             found.discard(None)
             totals.append(shared.value.bias + sum(weights[w] for w in sorted(found)))
         scores = 1 / (1 + np.exp(-np.clip(totals, -30, 30)))

@@ -246,6 +246,20 @@ def test_disguised_words():
     assert "idiot" in toxicity.words_of("what an i d i o t he is")
 
 
+def test_spaces_inside_words():
+    # Made-up word counts.
+    words = Counter(you=40, are=40, a=60, an=20, stupid=5, idiot=5, ass=4, the=50, it=30, that=30)
+    letters = toxicity.LetterModel(words)
+    for text, word in {
+        "you are a s t u p i d": "stupid",
+        "y o u i d i o t": "idiot",
+        "y o u  a r e  a n  i  d  i  o  t.": "idiot",
+        "that a $ $ it": "ass",
+    }.items():
+        assert word in toxicity.words_of(text, letters)
+    assert toxicity.cut_words("you id iot, is it", {"idiot", "isit"}, letters) == {"idiot"}
+
+
 def test_rates_meet_targets(spark):
     rows = [(k, 10, [0.9, 0.1] if k % 4 else [0.2, 0.8]) for k in range(400)]
     posteriors = spark.createDataFrame(rows, "doc_id bigint, tokens bigint, p array<double>")
