@@ -28,10 +28,12 @@ from ledgerlake.llm.tables import map_texts, read_table
 
 #: About so many labelled documents of each class are used for learning.
 SAMPLE_PER_CLASS = 6000
-#: Telling words in the model, and the documents a word must occur in.
-LEXICON_WORDS, LEXICON_DOCS = 100, 3
-#: Longer tokens are no words.
+#: Standard deviations by which a telling word's toxic documents differ from chance, and the documents it must occur in.
+TELLING, LEXICON_DOCS = 3.0, 3
+#: Longer tokens are no words, where a run of one character counts once.
 MAX_WORD = 40
+#: Distinct words that a task counts before it passes on their letters.
+COUNTED_WORDS = 1 << 18
 REMEMBERED_WORDS = 1 << 18
 
 #: Letters that a digit or sign may stand for.
@@ -53,6 +55,7 @@ DISGUISES = {
 }
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _ODD = re.compile(r"[^\W_]*[^\W\d_][^\W_]*(?:[\W_]+[^\W_]+)+|.*\d|.*(.)\1\1")
+_STRETCHED, _RUN = re.compile(r"(.)\1{3,}"), re.compile(r"(.)\1+")
 _LETTER = rf"(?:[^\W_]|[{re.escape(''.join(c for c in DISGUISES if not c.isalnum()))}])"
 #: Three letters or more, each set apart by spaces or a sign.
 _SPACED = re.compile(rf"(?<![^\s\"'(]){_LETTER}(?:(?:\s{{1,3}}|[.*_-]){_LETTER}){{2,}}(?![^\W_])")
@@ -62,17 +65,26 @@ CUT = -3.0
 GAPS, READINGS = ".*_-", 64
 
 
+def letter_triples(words: Counter[str]) -> Counter[str]:
+    """Counts of three letters in a row, with two marks before each word and one after it."""
+    triples = Counter()
+    for word, n in words.items():
+        padded = f"^^{word}$"
+        for k in range(2, len(padded)):
+            triples[padded[k - 2 : k + 1]] += n
+    return triples
+
+
 class LetterModel:
     """Log probabilities of a letter after two others and of whole words, from counted words."""
 
-    def __init__(self, words: Counter[str]):
-        pairs, triples, letters = Counter(), Counter(), Counter()
-        for word, n in words.items():
-            padded = f"^^{word}$"
-            for k in range(2, len(padded)):
-                triples[padded[k - 2 : k + 1]] += n
-                pairs[padded[k - 2 : k]] += n
-                letters[padded[k]] += n
+    def __init__(self, words: Counter[str], triples: Counter[str] | None = None):
+        """A model of `words`, with the letters of a larger text where its `triples` are given."""
+        triples = triples or letter_triples(words)
+        pairs, letters = Counter(), Counter()
+        for triple, n in triples.items():
+            pairs[triple[:2]] += n
+            letters[triple[2]] += n
         n_words = sum(words.values())
         self.words = {w: math.log(0.9 * n / n_words) for w, n in words.items()}
         total = sum(letters.values()) + 1
@@ -174,10 +186,14 @@ def cut_words(text: str | None, telling: Container[str], model: LetterModel) ->
 
 def plain_word(token: str, model: LetterModel | None) -> str:
     """A token without signs at its edges, restored where it looks disguised."""
+    if len(token) > MAX_WORD:
+        token = _STRETCHED.sub(r"\1\1\1", token)
+        if len(_RUN.sub(r"\1", token)) > MAX_WORD:
+            return _EDGE.sub("", token)
     word = _EDGE.sub("", token)
-    if model and 2 < len(word) <= MAX_WORD and not word.isdigit() and (not word.isalpha() or _ODD.match(word)):
+    if model and len(word) > 2 and not word.isdigit() and (not word.isalpha() or _ODD.match(word)):
         whole = token.strip(".,;:?\"'()[]{}<>#%&*~^")
-        return restore(whole if len(whole) <= MAX_WORD and whole[:1] in DISGUISES else word, model)
+        return restore(whole if whole[:1] in DISGUISES else word, model)
     return word
 
 
@@ -190,6 +206,32 @@ class ToxicityModel:
     bias: float
 
 
+def count_letters(docs: DataFrame, text_col: str = "text") -> Counter[str]:
+    """Counts of three letters in a row over all words of all documents; there are few different ones."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def triples() -> pa.RecordBatch:
+            plain = Counter()
+            for token, n in words.items():
+                word = _EDGE.sub("", token)
+                if word.isalpha() and len(word) <= MAX_WORD:
+                    plain[word] += n
+            found = letter_triples(plain)
+            return pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
+
+        words = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words.update((text or "").lower().split())
+                if len(words) > COUNTED_WORDS:
+                    yield triples()
+                    words.clear()
+        yield triples()
+
+    counts = docs.select(text_col).mapInArrow(work, "triple string, n bigint").groupBy("triple").agg(F.sum("n").alias("n"))
+    return Counter({r.triple: r.n for r in counts.collect()})
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityModel:
@@ -219,19 +261,18 @@ def learn_toxicity(
     counts = rows.mapInArrow(count, "word string, toxic bigint, docs bigint").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")
     ).persist()
-    common = counts.where(F.length("word") > 1).orderBy(F.desc("docs"), "word").limit(20_000).collect()
-    letters = LetterModel(Counter({r.word: r.docs for r in common if r.word.isalpha()}))
+    known = counts.where((F.length("word") > 0) & (F.col("docs") >= LEXICON_DOCS)).collect()  # of the bounded sample
+    letters = LetterModel(Counter({r.word: r.docs for r in known if r.word.isalpha()}), count_letters(docs, text_col))
     n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("mark"), F.lit(0))).first()
     if not 0 < n_toxic < n:
         return ToxicityModel(letters, {}, math.log((n_toxic + 0.01) / (n - n_toxic + 0.02)))
     share = n_toxic / n
-    surprise = (F.col("toxic") - share * F.col("docs")) / F.sqrt(share * (1 - share) * F.col("docs") + 2)
-    telling = (
-        counts.where((F.col("docs") >= LEXICON_DOCS) & (F.length("word") > 1))
-        .orderBy(F.desc(F.abs(surprise)), "word")
-        .limit(LEXICON_WORDS)
+    telling = sorted(
+        r.word
+        for r in known
+        if len(r.word) > 1 and abs(r.toxic - share * r.docs) >= TELLING * math.sqrt(share * (1 - share) * r.docs + 2)
     )
-    lexicon = {r.word: k for k, r in enumerate(telling.collect())}
+    lexicon = {word: k for k, word in enumerate(telling)}
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,22 +285,20 @@ def learn_toxicity(
     examples = rows.mapInArrow(features, "mark int, words array<int>").collect()  # the bounded sample
     rows.unpersist()
     counts.unpersist()
-    x, y = np.zeros((len(examples), len(lexicon) + 1), np.float32), np.array([e.mark for e in examples], np.float32)
-    x[:, -1] = 1
-    for row, example in zip(x, examples):
-        row[example.words] = 1
-    weights = _logistic(x, y)
+    found = [[*e.words, len(lexicon)] for e in examples]  # the last weight is everyone's
+    weights = _logistic(found, np.array([e.mark for e in examples], float), len(lexicon) + 1)
     return ToxicityModel(letters, {w: float(weights[k]) for w, k in lexicon.items()}, float(weights[-1]))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, decay: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic regression by accelerated gradient steps."""
-    w = before = np.zeros(x.shape[1], np.float32)
-    rate = 4 / (np.square(x).sum(axis=1).mean() + 1)
+def _logistic(found: list[list[int]], y: np.ndarray, n: int, decay: float = 1e-4, steps: int = 400) -> np.ndarray:
+    """`n` weights of a logistic regression by accelerated gradient steps, from the features that each example has."""
+    row, column = np.repeat(np.arange(len(y)), [len(f) for f in found]), np.concatenate(found).astype(np.int64)
+    w = before = np.zeros(n)
+    rate = 4 / (len(row) / len(y) + 1)
     for k in range(steps):
         ahead = w + k / (k + 3) * (w - before)
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        before, w = w, ahead - rate * (x.T @ (p - y) / len(y) + decay * ahead)
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, ahead[column], len(y)), -30, 30)))
+        before, w = w, ahead - rate * (np.bincount(column, (p - y)[row], n) / len(y) + decay * ahead)
     return w
 
 

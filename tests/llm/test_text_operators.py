@@ -246,6 +246,17 @@ def test_disguised_words():
     assert "idiot" in toxicity.words_of("what an i d i o t he is")
 
 
+def test_stretched_words_and_wide_lexicon(spark):
+    letters = toxicity.LetterModel(Counter(idiot=5, the=50))
+    assert toxicity.plain_word("idi" + 60 * "o" + "t", letters) == "idiot"
+    # Made-up labels: 150 telling words, each in ten documents.
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    rows = [(k, f"{names[k % 150]} and so on", 1) for k in range(1500)] + [(k, "and so on", 0) for k in range(1500, 9000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs)
+    assert set(names) <= set(model.weights) and toxicity.count_letters(docs)["^^a"] == 9000
+
+
 def test_spaces_inside_words():
     # Made-up word counts.
     words = Counter(you=40, are=40, a=60, an=20, stupid=5, idiot=5, ass=4, the=50, it=30, that=30)
