@@ -68,7 +68,7 @@ def clean_text(text: str) -> tuple[str, int, int]:
     """(text without bad and repeated lines, its number of words, number of repeated lines)."""
     kept, seen, words_kept, repeats = [], set(), 0, 0
     for line in text.split("\n"):
-        n = len(line.split())
+        n = len(line.encode().split())  # bytes split at ASCII white space only, as words do elsewhere
         if not n:
             continue
         if line in seen:

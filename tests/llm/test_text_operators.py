@@ -158,6 +158,12 @@ def test_line_cleaning(docs):
     assert (cleaned, kept, repeats) == ("A good line.", 3, 1)
 
 
+def test_lines_of_unusual_spaces():
+    # No-break and ideographic spaces form words.
+    for line in ("\u00a0", "\u3000", "\u0085", "\x1c"):
+        assert line_cleaning.clean_text(f"{line}\n{line}\n \t\n \t")[1:] == (1, 1)
+
+
 def test_topk_search(spark):
     rng = np.random.default_rng(1)
     vectors = [list(map(float, v)) for v in rng.normal(0, 0.2, (300, 8))]
