@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import map_texts, read_table, stored
 from ledgerlake.llm.words import mixed, split_words, text_slices
 
-CLASSES = 16
+CLASSES = 32
 #: Rows of the weight table, shared by all features; one more holds what every word gets.
-FEATURE_BITS = 13
+FEATURE_BITS = 15
 FEATURE_ROWS = 1 << FEATURE_BITS
 #: Words whose counts are sent to every task: 4 MB.
 FREQUENT_WORDS = 1 << 18

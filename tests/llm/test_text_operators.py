@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -197,6 +198,11 @@ def test_surrogates_stay_distinct(spark):
     assert pii.assign_surrogates(names, b"key").select("surrogate").distinct().count() == 2000
 
 
+def test_context_chooses_among_many_classes():
+    words = " ".join(f"{a}{b}" for a in string.ascii_lowercase for b in string.ascii_lowercase)
+    assert len(np.unique(language_model.tokens_of(pa.array([words])).kind)) == 32
+
+
 def test_language_model_counts(docs):
     training = docs.where("doc_id < 9")
     counts = Counter(w for t in TEXTS[:9] for w in [*plain_words((t or "").lower()), None])
