@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at a time; temporary arrays take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -109,8 +109,8 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, b, np.uint64))]).astype(np.uint64)
             for b in (np.uint64(base), np.uint64(pow(base, -1, 2**64)))
         )
-        if n > 4 * SLICE_BYTES:
-            return table  # a rare giant text; its table is not kept
+        if n > SLICE_BYTES:
+            return table  # a rare long text; its table would stay in the worker for good
         _powers[base] = table
     return table
 
