@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.packing import packed, unpacked
 from ledgerlake.llm.tables import map_texts, read_table
 from ledgerlake.llm.words import Words, join_words, mixed, run_hashes, split_words, word_runs
 
@@ -30,6 +31,7 @@ HOT_WINDOWS = 1 << 16
 SAMPLED = 32
 
 _RUNS = "phrase bigint, doc bigint, start int, n int, windows binary"
+_PARTS = "part int, phrases binary, docs binary, starts binary, lengths binary, windows binary"
 
 
 def least_phrases(words: Words, at: np.ndarray, size: int) -> np.ndarray:
@@ -103,6 +105,44 @@ def window_runs(batch: pa.RecordBatch, size: int, hot: np.ndarray = np.zeros(0,
     )
 
 
+def pack_runs(runs: pa.RecordBatch | None, n_parts: int) -> pa.RecordBatch | None:
+    """The runs of a slice as one row for each part that phrases are dealt to, which halves what the shuffle moves."""
+    if runs is None:
+        return None
+    part = (runs.column(0).to_numpy().view(np.uint64) % np.uint64(n_parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    runs, part = runs.take(pa.array(order)), part[order]
+    phrase, doc, start, n = (runs.column(k).to_numpy() for k in range(4))
+    n = np.where(np.asarray(runs.column(4).is_null()), -n, n)  # runs that surely repeat another carry no windows
+    begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    rows = [slice(a, b) for a, b in zip(begins, [*begins[1:], len(part)])]
+    columns = [[packed(column[own]) for own in rows] for column in (phrase, doc, start, n)]
+    columns.append([b"".join(runs.column(4)[own.start : own.stop].drop_null().to_pylist()) for own in rows])
+    return pa.record_batch(
+        [pa.array(part[begins]), *(pa.array(c, pa.binary()) for c in columns)],
+        ["part", "phrases", "docs", "starts", "lengths", "windows"],
+    )
+
+
+def unpack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that `pack_runs` took."""
+    for batch in batches:
+        for _, phrases, docs, starts, lengths, windows in zip(*(c.to_pylist() for c in batch.columns)):
+            n = unpacked([lengths])
+            offsets = np.concatenate([[0], 8 * np.cumsum(np.maximum(n, 0))]).astype(np.int32)
+            valid = pa.py_buffer(np.packbits(n > 0, bitorder="little"))
+            yield pa.record_batch(
+                [
+                    pa.array(unpacked([phrases], np.int64)),
+                    pa.array(unpacked([docs], np.int64)),
+                    pa.array(unpacked([starts])),
+                    pa.array(np.abs(n)),
+                    pa.Array.from_buffers(pa.binary(), len(n), [valid, pa.py_buffer(offsets), pa.py_buffer(windows)]),
+                ],
+                ["phrase", "doc", "start", "n", "windows"],
+            )
+
+
 def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs (doc, start, n) of windows that a smaller id has too, from rows sorted by phrase and id.
 
@@ -152,11 +192,12 @@ def remove_repeated_passages(
     Windows are judged on the texts as given. A NULL, empty or short text has no
     window and loses nothing. Ids must be unique; other columns are not read.
     """
-    n = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_phrases(docs, n_words, id_col, text_col)
-    runs = map_texts(docs, [id_col, text_col], _RUNS, lambda batch: window_runs(batch, n_words, hot))
+    parts = map_texts(docs, [id_col, text_col], _PARTS, lambda batch: pack_runs(window_runs(batch, n_words, hot), n))
     found = (
-        runs.repartition(int(n), "phrase")
+        parts.repartitionById(n, "part")
+        .mapInArrow(unpack_runs, _RUNS)
         .sortWithinPartitions("phrase", "doc")
         .mapInArrow(repeats, "doc bigint, start int, n int")
         .groupBy("doc")
