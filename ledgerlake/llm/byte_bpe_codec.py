@@ -18,27 +18,43 @@ import sys
 import unicodedata
 import uuid
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.packing import packed, unpacked
 from ledgerlake.llm.tables import map_texts, read_table, stored
+from ledgerlake.llm.words import text_slices
 
 #: Name of the rank file inside the folder of public tokenizers.
 RANKS = "byte_bpe_50k.tiktoken"
 #: How these vocabularies split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Bytes of text in a slice. Longer slices repeat fewer words and take more memory.
-SLICE_BYTES = 4 << 20
+#: Bytes of text in a slice. Longer slices send fewer words and take more memory.
+SLICE_BYTES = 16 << 20
 
 _SPLIT = regex.compile(SPLIT)
-_SLICES = "slice bigint, docs array<bigint>, ends array<int>, word_parts binary, positions binary, n_positions int, "
-_SLICES += "words array<struct<part: int, words: array<string>>>"
+_SLICES = "slice bigint, docs array<bigint>, ends array<int>, word_parts binary, positions binary, "
+_SLICES += "words array<struct<part: int, lengths: binary, letters: binary>>"
+_ARROW_WORDS = pa.struct([("part", pa.int32()), ("lengths", pa.binary()), ("letters", pa.binary())])
+_ARROW_SLICES = pa.schema(
+    [
+        ("slice", pa.int64()),
+        ("docs", pa.list_(pa.int64())),
+        ("ends", pa.list_(pa.int32())),
+        ("word_parts", pa.binary()),
+        ("positions", pa.binary()),
+        ("words", pa.list_(_ARROW_WORDS)),
+    ]
+)
 
 
 @lru_cache(2)
@@ -76,90 +92,79 @@ def split_slices(docs: DataFrame, n_parts: int, id_col: str, text_col: str) -> D
     """One row for each slice of documents: positions of its words, and its distinct words in parts."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, ends = [], []
-        for text in batch.column(1).to_pylist():
-            found += split_text(text or "")
-            ends.append(len(found))
-        coded = pa.array(found, pa.string()).dictionary_encode()
-        words = coded.dictionary
-        parts = np.fromiter((crc32(w.encode()) % n_parts for w in words.to_pylist()), np.int32, len(words))
-        order = np.argsort(parts, kind="stable")
-        sizes = np.bincount(parts, minlength=n_parts)
-        filled = np.flatnonzero(sizes)
-        offsets = np.concatenate([[0], np.cumsum(sizes[filled])]).astype(np.int32)
-        sent = pa.StructArray.from_arrays(
-            [pa.array(filled, pa.int32()), pa.ListArray.from_arrays(offsets, words.take(pa.array(order)))], ["part", "words"]
-        )
-        positions = coded.indices.to_numpy().astype(np.int32)
+        numbered, counts = [], []
+        for _, part in text_slices(batch.column(1)):
+            found = [split_text(text) for text in part.to_pylist()]
+            numbered.append(pa.array(chain.from_iterable(found), pa.string()).dictionary_encode())
+            counts += map(len, found)
+        coded = pa.chunked_array(numbered).unify_dictionaries().combine_chunks()
+        positions = coded.indices.to_numpy()
+        # Common words get small numbers.
+        order = np.argsort(-np.bincount(positions, minlength=len(coded.dictionary)), kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        words = [word.encode() for word in coded.dictionary.take(pa.array(order)).to_pylist()]
+        parts = np.fromiter((crc32(word) % n_parts for word in words), np.int32, len(words))
+        sent: dict[int, list[bytes]] = {}
+        for part, word in zip(parts.tolist(), words):
+            sent.setdefault(part, []).append(word)
         row = {
-            "slice": pa.array([uuid.uuid4().int >> 65], pa.int64()),
-            "docs": pa.ListArray.from_arrays([0, len(batch)], batch.column(0)),
-            "ends": pa.array([ends], pa.list_(pa.int32())),
-            "word_parts": pa.array([packed(parts)], pa.binary()),
-            "positions": pa.array([packed(positions)], pa.binary()),
-            "n_positions": pa.array([len(positions)], pa.int32()),
-            "words": pa.ListArray.from_arrays([0, len(sent)], sent),
+            "slice": uuid.uuid4().int >> 65,
+            "docs": batch.column(0).to_pylist(),
+            "ends": np.cumsum(counts).tolist(),
+            "word_parts": packed(parts),
+            "positions": packed(rank[positions]),
+            "words": [
+                {"part": part, "lengths": packed(np.array(list(map(len, own)), np.int32)), "letters": zstandard.compress(b"".join(own))}
+                for part, own in sent.items()
+            ],
         }
-        return pa.record_batch(list(row.values()), list(row))
+        return pa.RecordBatch.from_pylist([row], _ARROW_SLICES)
 
     return map_texts(docs, [id_col, text_col], _SLICES, work, SLICE_BYTES)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed."""
-    return pa.compress(numbers.tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    """The n numbers that `packed` took."""
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.int32) if n else np.zeros(0, np.int32)
-
-
 def encode_words(path: str, part: pa.Table) -> pa.Table:
     """Ids of all words that slices sent to one part; each distinct word is encoded once."""
-    words = part["words"].combine_chunks()
-    coded = words.flatten().dictionary_encode()
-    encode = encoding(path)._encode_single_piece
-    ids = [encode(w) for w in coded.dictionary.to_pylist()]
-    lengths = np.fromiter(map(len, ids), np.int32, len(ids))
-    own = coded.indices.to_numpy()
-    every = pa.array(ids, pa.list_(pa.int32())).take(pa.array(own)).flatten()
-    ends = np.concatenate([[0], np.cumsum(lengths[own])])
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
+    counts = [len(zstandard.decompress(d)) // 4 for d in part["lengths"].to_pylist()]
+    ends = np.concatenate([[0], np.cumsum(unpacked(part["lengths"].to_pylist()), dtype=np.int64)])
+    letters = b"".join(map(zstandard.decompress, part["letters"].to_pylist()))
+    words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    coded = words.dictionary_encode()
+    ids = pa.array(map(encoding(path)._encode_single_piece, coded.dictionary.to_pylist()), pa.large_list(pa.int32()))
+    every = ids.take(coded.indices)
+    rows = np.concatenate([[0], np.cumsum(counts)])
+    back = [every.slice(begin, n) for begin, n in zip(rows, counts)]
     return pa.table(
         {
             "slice": part["slice"],
             "part": part["part"],
-            "lengths": pa.ListArray.from_arrays(offsets, pa.array(lengths[own])),
-            "ids": pa.ListArray.from_arrays(ends[offsets].astype(np.int32), every),
+            "lengths": pa.array([packed(pc.list_value_length(own).to_numpy().astype(np.int32)) for own in back], pa.binary()),
+            "ids": pa.array([packed(own.flatten().to_numpy()) for own in back], pa.binary()),
         }
     )
 
 
 def assemble(slices: pa.Table, words: pa.Table) -> pa.Table:
     """Ids of every document of a slice, from the positions of its words and their ids."""
-    out = []
     words = words.sort_by("part")
-    sent_lengths, ids = (words[c].combine_chunks().flatten().to_numpy() for c in ("lengths", "ids"))
-    for row in slices.to_pylist():
-        order = np.argsort(unpacked(row["word_parts"], len(sent_lengths)), kind="stable")
-        start, length = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        length[order] = sent_lengths
-        start[order] = np.cumsum(sent_lengths) - sent_lengths
-        positions = unpacked(row["positions"], row["n_positions"])
-        lengths = length[positions]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        every = ids[np.repeat(start[positions] - ends[:-1], lengths) + np.arange(ends[-1])]
-        offsets = ends[np.concatenate([[0], row["ends"]]).astype(np.int64)]
-        out.append(
-            pa.table(
-                {
-                    "doc_id": pa.array(row["docs"], pa.int64()),
-                    "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(every.astype(np.int32))),
-                }
-            )
-        )
-    return pa.concat_tables(out)
+    sent, ids = (unpacked(words[column].to_pylist()) for column in ("lengths", "ids"))
+    row = slices.to_pylist()[0]
+    order = np.argsort(unpacked([row["word_parts"]]), kind="stable")
+    start, length = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
+    length[order] = sent
+    start[order] = np.cumsum(sent) - sent
+    positions = unpacked([row["positions"]])
+    lengths = length[positions]
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    every = ids[np.repeat(start[positions] - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]
+    offsets = ends[np.concatenate([[0], row["ends"]]).astype(np.int64)]
+    return pa.table(
+        {
+            "doc_id": pa.array(row["docs"], pa.int64()),
+            "ids": pa.ListArray.from_arrays(offsets, pa.array(every)),
+        }
+    )
 
 
 def encode_corpus(
@@ -174,9 +179,9 @@ def encode_corpus(
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = stored(split_slices(docs, n_parts, id_col, text_col), "word-positions")
-    words = slices.select("slice", F.explode("words").alias("word")).select("slice", "word.part", "word.words")
+    words = slices.select("slice", F.explode("words").alias("word")).select("slice", "word.*")
     encoded = words.groupBy("part").applyInArrow(
-        lambda part: encode_words(path, part), "slice bigint, part int, lengths array<int>, ids array<int>"
+        lambda part: encode_words(path, part), "slice bigint, part int, lengths binary, ids binary"
     )
     return (
         slices.drop("words")
