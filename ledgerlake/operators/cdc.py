@@ -173,7 +173,11 @@ def newest_silver_rows(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def newest_versions(
-    raw: DataFrame, entity: Entity, deleted_col: str = DELETED, columns: list[str] | None = None
+    raw: DataFrame,
+    entity: Entity,
+    deleted_col: str = DELETED,
+    columns: list[str] | None = None,
+    per: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per non-NULL key, its newest version and whether that version is a tombstone.
 
@@ -188,7 +192,9 @@ def newest_versions(
 
     ``columns`` limits the carried business columns to those a caller needs;
     ties between versions may then resolve to another row, which the current
-    state allows (any one of the newest rows), and the scan reads less.
+    state allows (any one of the newest rows), and the scan reads less.  ``per``
+    names further columns, such as a month, for each value of which a key has
+    its own newest version.
     """
     others = [c for c in (columns or entity.business_columns) if c != entity.key]
     version = F.struct(
@@ -200,11 +206,12 @@ def newest_versions(
         raw.where(
             F.col(entity.key).isNotNull() & F.col(UPDATED_AT).isNotNull() & F.col(deleted_col).isNotNull()
         )
-        .groupBy(entity.key)
+        .groupBy(entity.key, *per)
         .agg(F.max(version).alias(_VERSION))
     )
     return newest.select(
         entity.key,
+        *per,
         *[F.col(f"{_VERSION}.{c}").alias(c) for c in others],
         F.col(f"{_VERSION}.{UPDATED_AT}").alias(UPDATED_AT),
         F.col(f"{_VERSION}.{DELETED}").alias(DELETED),

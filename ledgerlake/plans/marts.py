@@ -114,42 +114,33 @@ def customer_health_status(gold: dict[str, DataFrame], now: Column) -> DataFrame
     return base.select("customer_id", _health_status(), now.alias("last_updated"))
 
 
-def customer_360(gold: dict[str, DataFrame], as_of: Column, now: Column) -> DataFrame:
-    """Full profile of every gold customer row: 31 columns ending in health status and time stamp."""
-    base = customer_profile_inputs(gold)
-    return base.select(
-        "customer_id",
-        "first_name",
-        "last_name",
+def profile_columns(as_of: Column) -> list[Column]:
+    """The customer profile from a customer's columns and product rollups, ending in the health status."""
+    return [
+        F.col("customer_id"),
+        F.col("first_name"),
+        F.col("last_name"),
         rules.full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-        "email",
-        "phone_number",
-        "address",
-        "state",
-        "creation_date",
+        F.col("email"),
+        F.col("phone_number"),
+        F.col("address"),
+        F.col("state"),
+        F.col("creation_date"),
         rules.days_between(F.col("creation_date"), as_of).alias("days_as_customer"),
         *_product_columns(),
         _health_status(),
-        now.alias("last_updated"),
-    )
+    ]
+
+
+def customer_360(gold: dict[str, DataFrame], as_of: Column, now: Column) -> DataFrame:
+    """Full profile of every gold customer row: 31 columns ending in health status and time stamp."""
+    return customer_profile_inputs(gold).select(*profile_columns(as_of), now.alias("last_updated"))
 
 
 # ---------------------------------------------------------------------------
 # Account performance
 # ---------------------------------------------------------------------------
 
-_SUMMARY_ZEROED = (
-    "total_transactions",
-    "total_transaction_amount",
-    "credit_transactions",
-    "debit_transactions",
-    "total_credits",
-    "total_debits",
-    "transactions_last_30_days",
-    "amount_last_30_days",
-)
-
-
 def account_activity(gold: dict[str, DataFrame], as_of: Column) -> tuple[DataFrame, DataFrame]:
     """The two per-account transaction rollups: the full summary and the last 30 days."""
     tx = gold["transactions"]
@@ -292,23 +283,6 @@ def account_performance(gold: dict[str, DataFrame], as_of: Column, now: Column)
 # Customer risk
 # ---------------------------------------------------------------------------
 
-_RISK_ZEROED = (
-    "total_loans",
-    "total_loan_exposure",
-    "high_value_loans",
-    "defaulted_loans",
-    "active_loans",
-    "total_credit_cards",
-    "total_credit_limit",
-    "total_credit_balance",
-    "maxed_out_cards",
-    "total_account_balance",
-    "negative_balance_accounts",
-    "total_transactions",
-    "total_transaction_volume",
-)
-
-
 def customer_risk_inputs(entities: dict[str, DataFrame]) -> DataFrame:
     """Every customer row with its loan, card, balance and transaction risk rollups."""
     return rollups.attach(
@@ -344,7 +318,7 @@ def _indicator_columns() -> list[Column]:
     ]
 
 
-def _risk_points() -> Column:
+def risk_points() -> Column:
     return rules.risk_points(
         F.col("defaulted_loans"),
         F.col("credit_utilization_pct"),
@@ -382,13 +356,13 @@ def customer_risk_indicators(entities: dict[str, DataFrame]) -> DataFrame:
 
 def customer_risk_rating(entities: dict[str, DataFrame], now: Column) -> DataFrame:
     """Per customer row: capped score, category, four red flags and a recommendation."""
-    base = customer_risk_inputs(entities).withColumn("_points", _risk_points())
+    base = customer_risk_inputs(entities).withColumn("_points", risk_points())
     return base.select("customer_id", _customer_name(), *_rating_columns(now))
 
 
 def customer_risk_profile(entities: dict[str, DataFrame], now: Column) -> DataFrame:
     """Credit risk of every customer row: 30 columns of indicators, score, flags and advice."""
-    base = customer_risk_inputs(entities).withColumn("_points", _risk_points())
+    base = customer_risk_inputs(entities).withColumn("_points", risk_points())
     rating = _rating_columns(now)
     return base.select(
         "customer_id",
