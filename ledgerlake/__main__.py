@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     accepted = inspect.signature(job).parameters
     if args.lake and "lake" not in accepted:
         parser.error(f"{args.job} does not load into a lake")
+    if not args.lake and "lake" in accepted and accepted["lake"].default is inspect.Parameter.empty:
+        parser.error(f"{args.job} needs an existing lake; name it with --lake")
 
     from pyspark.sql import SparkSession
 

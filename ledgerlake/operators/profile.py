@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.clock import utc_day
 from ledgerlake.operators import cdc
 from ledgerlake.sources.schemas import DELETED, INSERTED_AT, UPDATED_AT, Entity
 
@@ -112,3 +113,22 @@ def replica_freshness(raw: DataFrame, entity: Entity) -> DataFrame:
         F.count_if(delay_hours > 24).alias("arrived_over_1d_late"),
         F.max(delay_hours).alias("max_delay_hours"),
     ).select(F.lit(entity.replica_name).alias("table_name"), "*")
+
+
+def arrival_latency(raw: DataFrame, name: str) -> DataFrame:
+    """Per arrival day: rows, and the median and 99th percentile of the seconds from change to arrival.
+
+    Rows without a change time have no delay and don't count.  Both percentiles
+    come from one mergeable summary per day, whose ranks are off by at most a ten-thousandth of the rows.
+    """
+    delay = (F.unix_micros(INSERTED_AT) - F.unix_micros(UPDATED_AT)) / 1_000_000
+    days = raw.where(F.col(UPDATED_AT).isNotNull()).groupBy(utc_day(F.col(INSERTED_AT)).alias("arrival_day"))
+    return days.agg(
+        F.count("*").alias("row_count"), F.percentile_approx(delay, [0.5, 0.99], 10_000).alias("delays")
+    ).select(
+        F.lit(name).alias("table_name"),
+        "arrival_day",
+        "row_count",
+        F.col("delays")[0].alias("p50_seconds"),
+        F.col("delays")[1].alias("p99_seconds"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.rules import LOAN_ACTIVE, LOAN_DEFAULT
 from ledgerlake.operators import rollups
 from ledgerlake.operators.joins import join_keyed
+from ledgerlake.sources.lake import stored
 
 CLOSED = "Closed"
 
@@ -65,6 +66,7 @@ def borrower_features(current: dict[str, DataFrame]) -> DataFrame:
 
 
 def labelled_loans(current: dict[str, DataFrame]) -> DataFrame:
+    """Loans whose status tells whether they defaulted; every active loan is among them."""
     status = F.col("status")
     label = F.when(status == LOAN_DEFAULT, 1).when(status.isin(LOAN_ACTIVE, CLOSED), 0)
     return current["loans"].withColumn("label", label.cast("long")).where(F.col("label").isNotNull())
@@ -82,6 +84,9 @@ def loan_features(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
     return j.select(
         "loan_id",
         "label",
+        "customer_id",
+        "loan_amount",
+        "status",
         _signed_log(z("loan_amount")).alias("loan_amount_log"),
         z("interest_rate").alias("interest_rate"),
         F.coalesce(F.datediff(as_of, F.col("start_date")).cast("double"), F.lit(0.0)).alias("loan_age_days"),
@@ -103,16 +108,16 @@ def is_held_out(loan_id: Column) -> Column:
     return F.pmod(loan_id, F.lit(5)) == 0
 
 
-def loan_default_scores(current: dict[str, DataFrame], as_of: Column, reg_param: float = 0.01) -> DataFrame:
-    """Train on loans not held out and score the held-out loans: loan_id, label, default_probability."""
+def score_loans(current: dict[str, DataFrame], as_of: Column, reg_param: float = 0.01) -> DataFrame:
+    """All labelled loans with a ``default_probability`` from a model of those not held out."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = loan_features(current, as_of).persist()
+    # Training reads the features several times.
+    data = stored(loan_features(current, as_of), "loan_features")
     train = data.where(~is_held_out(F.col("loan_id")))
-    test = data.where(is_held_out(F.col("loan_id")))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
@@ -123,9 +128,16 @@ def loan_default_scores(current: dict[str, DataFrame], as_of: Column, reg_param:
         ]
     )
     model = pipeline.fit(train.withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(test)
-    return scored.select(
-        "loan_id",
-        "label",
-        vector_to_array("probability")[1].alias("default_probability"),
-    )
+    return model.transform(data).withColumn("default_probability", vector_to_array("probability")[1])
+
+
+def loan_default_scores(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
+    """The held-out loans with their label and default probability, to judge the model by."""
+    scored = score_loans(current, as_of).where(is_held_out(F.col("loan_id")))
+    return scored.select("loan_id", "label", "default_probability")
+
+
+def active_loan_scores(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
+    """Every active loan with its default probability, for a watch list."""
+    scored = score_loans(current, as_of).where(F.col("status") == LOAN_ACTIVE)
+    return scored.select("loan_id", "customer_id", "loan_amount", "default_probability")

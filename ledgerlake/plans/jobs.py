@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.clock import as_of_date, now_timestamp
 from ledgerlake.functions.rules import ACCOUNT_TYPES
-from ledgerlake.operators import cdc, profile, quality, sketches
-from ledgerlake.plans import credit_model, loads, marts, portfolio
+from ledgerlake.operators import cdc, outliers, profile, quality, sketches
+from ledgerlake.plans import credit_model, history, loads, marts, portfolio
 from ledgerlake.plans.loads import create_lake_tables
 from ledgerlake.sources.lake import Lake, shared_root, unique_name
-from ledgerlake.sources.replicas import read_replica
-from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, ENTITIES, TRANSACTIONS
+from ledgerlake.sources.replicas import Source, read_replica, read_replicas, read_sources
+from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, CUSTOMERS, ENTITIES, TRANSACTIONS
 from ledgerlake.streaming import replicas as streams
 
 REPORT_DATE = "2024-07-01"
@@ -212,6 +212,34 @@ def run_orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
+# --- reports over the history of changes --------------------------------------
+
+
+def run_customer_360_as_of_month_end(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The customer profile as it stood at each month end, for trends."""
+    return history.customer_360_by_month(read_replicas(spark, raw_dir))
+
+
+def run_risk_migration_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers who moved from each risk category to each other one between month ends."""
+    return history.risk_migration(read_replicas(spark, raw_dir, [BY_NAME[n] for n in _CUSTOMER_SIDE]))
+
+
+def run_customer_history(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store every version of every customer with the period in which it was valid; no change, no new files."""
+    periods = history.validity_periods(read_replica(spark, raw_dir, CUSTOMERS), CUSTOMERS)
+    lake = lake or Lake.fresh(spark, "customer_history")
+    lake.ensure_table("customer_history", periods.schema)
+    lake.replace_changed(periods, "customer_history")
+    return lake.read("customer_history")
+
+
+def run_unusual_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current transactions over three standard deviations from what their account did before."""
+    current = current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)["transactions"]
+    return outliers.unusual_rows(current.dropna(), "account_id", "transaction_date", "amount")
+
+
 # --- silver loads, gold refreshes and the lake refresh ----------------------
 #
 # These jobs write.  Loads, refreshes and merges go into `lake` where one is
@@ -317,6 +345,17 @@ def run_bank_refresh(
     return loads.bank_refresh(lake, raws, as_of, now, create=False).tables
 
 
+def run_nightly_refresh(
+    spark: SparkSession, raw_dir: str, lake: Lake, as_of=None, now=None, contact_dir: str | None = None
+) -> DataFrame:
+    """Load new changes into an existing lake and serve its marts; returns how every table changed.
+
+    ``contact_dir`` holds the replicas of the contact centre, by default those of core banking.
+    """
+    sources = [Source("core", raw_dir), Source("contact_centre", contact_dir or raw_dir)]
+    return loads.nightly_refresh(lake, read_sources(spark, sources), as_of, now).tables
+
+
 def run_seed_smoke_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Create the twelve lake tables and append ten raw rows to each."""
     lake = Lake.fresh(spark, "seeded")
@@ -446,6 +485,15 @@ def run_replica_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def run_replica_arrival_latency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per replica and arrival day: rows, and the median and 99th percentile of seconds from change to arrival."""
+    out = None
+    for e in ENTITIES:
+        part = profile.arrival_latency(read_replica(spark, raw_dir, e), e.replica_name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _gold_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold_entities(spark, raw_dir, ("transactions",))["transactions"]
 
@@ -534,6 +582,12 @@ def run_loan_default_model(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE)
     return credit_model.loan_default_scores(current, as_of_date(as_of))
 
 
+def run_loan_default_scores_all(spark: SparkSession, raw_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Default probability of every active loan, from the model of `run_loan_default_model`."""
+    current = current_entities(spark, raw_dir, _CUSTOMER_SIDE, _RISK_COLUMNS)
+    return credit_model.active_loan_scores(current, as_of_date(as_of))
+
+
 def run_silver_key_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Unique and not-null tests on the key of every first-loaded silver table, with status."""
     out = None

@@ -138,6 +138,26 @@ def seed_tables(lake: Lake, raws: dict[str, DataFrame], n: int = 10, entities=EN
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def check_accounts(lake: Lake) -> DataFrame:
+    """The quality checks of silver accounts; failures are logged as well."""
+    quality = run_checks(lake.read(ACCOUNTS.silver_name), ACCOUNT_CHECKS)
+    failed = [r.asDict() for r in quality.where(F.col("status") == "fail").collect()]
+    if failed:
+        log.warning("accounts quality checks failed: %s", failed)
+    return quality
+
+
+def mart_views(lake: Lake, as_of=None, now=None) -> dict[str, DataFrame]:
+    """The three marts over the gold tables of a lake."""
+    gold = {e.name: lake.read(e.name) for e in ENTITIES}
+    day, stamp = as_of_date(as_of), now_timestamp(now)
+    return {
+        "customer_360": marts.customer_360(gold, day, stamp),
+        "account_performance": marts.account_performance(gold, day, stamp),
+        "customer_risk_profile": marts.customer_risk_profile(gold, stamp),
+    }
+
+
 @dataclass
 class RefreshResult:
     tables: DataFrame  # table_name, layer, row_count
@@ -159,17 +179,8 @@ def bank_refresh(lake: Lake, raws: dict[str, DataFrame], as_of=None, now=None, c
         log.info("loaded %s: deleted %d, mark %s", e.silver_name, stats.rows_deleted, stats.mark)
     for e in ENTITIES:
         refresh_gold(lake, e)
-    quality = run_checks(lake.read(ACCOUNTS.silver_name), ACCOUNT_CHECKS)
-    failed = [r.asDict() for r in quality.where(F.col("status") == "fail").collect()]
-    if failed:
-        log.warning("accounts quality checks failed: %s", failed)
-    gold = {e.name: lake.read(e.name) for e in ENTITIES}
-    day, stamp = as_of_date(as_of), now_timestamp(now)
-    views = {
-        "customer_360": marts.customer_360(gold, day, stamp),
-        "account_performance": marts.account_performance(gold, day, stamp),
-        "customer_risk_profile": marts.customer_risk_profile(gold, stamp),
-    }
+    quality = check_accounts(lake)
+    views = mart_views(lake, as_of, now)
     for name, df in views.items():
         lake.publish_view(df, name)
     written = [(e.silver_name, "silver", lake.read(e.silver_name)) for e in ENTITIES]
@@ -184,6 +195,34 @@ def bank_refresh(lake: Lake, raws: dict[str, DataFrame], as_of=None, now=None, c
     return RefreshResult(report, quality, lake)
 
 
+def nightly_refresh(lake: Lake, raws: dict[str, DataFrame], as_of=None, now=None) -> RefreshResult:
+    """Load new changes into an existing lake, replace gold, check accounts and serve the marts to all sessions.
+
+    Fails before any change if a table is missing.  The marts follow the clock
+    unless dates are given.  ``tables`` tells of every silver and gold table how many rows it had,
+    lost, gained and has; gold is replaced whole.
+    """
+    missing = [name for e in ENTITIES for name in (e.silver_name, e.name) if not lake.has_table(name)]
+    if missing:
+        raise ValueError(f"the lake lacks the tables {', '.join(missing)}")
+    changes = []
+    for e in ENTITIES:
+        stats = incremental_load(lake, raws[e.name], e)
+        after = lake.read(e.silver_name).count()
+        appended = after - stats.target_rows + stats.rows_deleted
+        changes.append((e.silver_name, "silver", stats.target_rows, stats.rows_deleted, appended, after))
+    for e in ENTITIES:
+        before = lake.read(e.name).count()
+        refresh_gold(lake, e)
+        after = lake.read(e.name).count()
+        changes.append((e.name, "gold", before, before, after, after))
+    quality = check_accounts(lake)
+    for name, df in mart_views(lake, as_of, now).items():
+        lake.serve_view(df, name)
+    columns = "table_name string, layer string, rows_before bigint, rows_deleted bigint, rows_appended bigint, rows_after bigint"
+    return RefreshResult(lake.spark.createDataFrame(changes, columns), quality, lake)
+
+
 # ---------------------------------------------------------------------------
 # Daily scheduled loads
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.replicas import conform
@@ -97,6 +98,20 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back, for results that are read several times."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{unique_name(name)}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes, which don't depend on the order of rows."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38, 0)")
+    return tuple(df.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 class Lake:
     """A catalog database whose tables are Parquet folders under ``root``."""
 
@@ -160,9 +175,27 @@ class Lake:
 
         The table definition is kept; columns are matched by name.
         """
-        aligned = conform(df, self.schema(table), self.qualified(table))
+        self._point_to(self._write_version(df, table), table)
+
+    def replace_changed(self, df: DataFrame, table: str) -> bool:
+        """Replace every row unless the table holds the same rows already; whether it did.
+
+        Rows are compared by their number and a sum of their hashes, whatever their order.
+        """
+        location = self._write_version(df, table)
+        written = self.spark.read.schema(self.schema(table)).parquet(location)
+        if _fingerprint(written) == _fingerprint(self.read(table)):
+            remove_own_path(self.spark, location)
+            return False
+        self._point_to(location, table)
+        return True
+
+    def _write_version(self, df: DataFrame, table: str) -> str:
         location = self.new_version_path(table)
-        aligned.write.parquet(location)
+        conform(df, self.schema(table), self.qualified(table)).write.parquet(location)
+        return location
+
+    def _point_to(self, location: str, table: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
@@ -174,3 +207,12 @@ class Lake:
         """Make a lazy result queryable by name for this session, without storing it."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def serve_view(self, df: DataFrame, name: str) -> DataFrame:
+        """Make a lazy result queryable as ``global_temp.<name>`` by every session of this application.
+
+        A view reads the table versions that were current when it was served, so
+        queries that run during a refresh see one consistent state.
+        """
+        df.createOrReplaceGlobalTempView(name)
+        return self.spark.table(f"global_temp.{name}")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.schemas import ENTITIES, Entity
+from ledgerlake.sources.schemas import DELETED, ENTITIES, INSERTED_AT, UPDATED_AT, Entity
 
 
 class SchemaMismatch(ValueError):
@@ -65,3 +68,42 @@ def read_replica(spark: SparkSession, raw_dir: str, entity: Entity) -> DataFrame
 def read_replicas(spark: SparkSession, raw_dir: str, entities=ENTITIES) -> dict[str, DataFrame]:
     """Read several replicas, keyed by entity name."""
     return {e.name: read_replica(spark, raw_dir, e) for e in entities}
+
+
+@dataclass(frozen=True)
+class Source:
+    """A named operational database: where its replicas lie, and what its replication columns are called.
+
+    The replicas are Parquet files in a ``folder`` or tables of a catalog ``database``.
+    """
+
+    name: str
+    folder: str | None = None
+    database: str | None = None
+    inserted_at: str = INSERTED_AT
+    updated_at: str = UPDATED_AT
+    deleted: str = DELETED
+
+    def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """One replica with the usual column names; a missing, extra or mistyped column fails."""
+        if (self.folder is None) == (self.database is None):
+            raise ValueError(f"source {self.name} needs a folder or a database")
+        own_names = {INSERTED_AT: self.inserted_at, UPDATED_AT: self.updated_at, DELETED: self.deleted}
+        declared = T.StructType([T.StructField(own_names.get(f.name, f.name), f.dataType) for f in entity.raw_schema])
+        what = f"{self.name}.{entity.replica_name}"
+        if self.database:
+            rows = conform(spark.table(f"`{self.database}`.`{entity.replica_name}`"), declared, what)
+        else:
+            path = replica_path(self.folder, entity)
+            conform(spark.read.parquet(path), declared, what, lenient_timestamps=True)
+            rows = spark.read.schema(declared).parquet(path)
+        return rows.select(*[F.col(own_names.get(f.name, f.name)).alias(f.name) for f in entity.raw_schema])
+
+
+def read_sources(spark: SparkSession, sources: list[Source], entities=ENTITIES) -> dict[str, DataFrame]:
+    """The replica of every entity from the source that it belongs to, keyed by entity name."""
+    by_name = {s.name: s for s in sources}
+    missing = {e.source for e in entities} - by_name.keys()
+    if missing:
+        raise ValueError(f"no source named {', '.join(sorted(missing))}")
+    return {e.name: by_name[e.source].read(spark, e) for e in entities}
