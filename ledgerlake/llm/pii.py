@@ -16,6 +16,8 @@ import hmac
 import re
 from collections.abc import Iterator
 from itertools import count
+from unicodedata import category
+from unicodedata import name as character_name
 
 import pandas as pd
 import pyarrow as pa
@@ -26,8 +28,14 @@ from ledgerlake.llm.tables import map_texts, read_table, stored
 
 #: First names by script and gender; surrogates come from the same list.
 FIRST_NAMES = {
-    ("latin", "f"): "Alma Berta Clara Dora Elena Flora Greta Hilda Irma Julia Karla Laura Marta Nora Olga Paula Rita Sara Tina Vera".split(),
-    ("latin", "m"): "Albert Bruno Carlo David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Oskar Paul Rolf Simon Tomas Viktor Walter".split(),
+    ("latin", "f"): (
+        "Agnes Alma Anita Astrid Berta Carmen Clara Diana Dora Edith Elena Emma Eva Flora Greta Hanna Hilda Ida Irma Jana "
+        "Julia Karla Laura Linda Lucia Marta Mona Nora Olga Paula Petra Rita Rosa Sara Silvia Sonja Tina Ursula Vera Wanda"
+    ).split(),
+    ("latin", "m"): (
+        "Adam Albert Anton Arno Bruno Carlo Daniel David Edgar Emil Erik Felix Frank Georg Gustav Hugo Igor Ivan Jakob John "
+        "Jonas Karl Konrad Leon Lukas Marco Martin Max Nils Oskar Otto Paul Peter Rolf Samuel Simon Stefan Tomas Viktor Walter"
+    ).split(),
     ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Зоя Инна Лидия Мария Нина Ольга Раиса София Тамара Юлия".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Степан Юрий".split(),
 }
@@ -43,24 +51,32 @@ TITLES = {
     "": ("Dr", "Prof", "Professor", "Д-р", "Доктор", "Профессор"),
 }
 
+#: Titles that are also an ordinary word or size. They count with a full stop or before a known first name,
+#: the second group also before two names.
+WEAK_TITLES = {"M", "Sr"}
+SHORT_TITLES = {"Miss", "Dr", "Prof"}
+
 #: What is found, the first that fits a place first. A group named `value` is the part to replace.
+_NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)*"
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{6,})",
+    "secret": r"(?P<label>(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:])\s*[\"']?(?P<value>[^\s\"']{6,})",
     "hex_secret": r"(?<![0-9a-f])(?=[0-9a-f]*\d)[0-9a-f]{32,64}(?![0-9a-f])",
     "card": r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "name": rf"\b(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )+(?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"\b(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )+(?P<name>{_NAME}(?: {_NAME})?)",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Texts without any of these, and without a title, hold no entity.
 _MARKS = re.compile(r"[\d@=:]")
 _TITLE_TEXTS = tuple(f"{t}{end}" for ts in TITLES.values() for t in ts for end in (" ", ". "))
-#: Attempts at one length before a surrogate gets another character.
+#: Attempts at one length before a surrogate gets another character, where the form allows any length.
 LONGER_AFTER = 4
+#: Kinds whose surrogates always keep their length.
+FIXED_LENGTH = ("access_key", "hex_secret", "card", "ip", "ssn", "phone")
 NAME_KINDS = ("name_f", "name_m", "surname")
 _GROUPS = {"secret_": "value", "name_": "name"}
 
@@ -78,6 +94,22 @@ def _first_name_kind(titles: list[str], first: str, known: str | None) -> str:
     return "name_f" if first.lower().endswith(("a", "а", "я")) else "name_m"
 
 
+def _is_name(titles: list[str], full_stop: bool, words: list[str]) -> bool:
+    """Whether titles make a name of the words after them, which may be a job, a size or a brand."""
+    if any(words[0] in own for own in TITLES.values()):
+        return False
+    known = any(words[0].capitalize() in names for names in FIRST_NAMES.values())
+    if full_stop or known or not set(titles) <= WEAK_TITLES | SHORT_TITLES:
+        return True
+    return len(words) > 1 and not set(titles) <= WEAK_TITLES
+
+
+def _is_secret(label: str, value: str) -> bool:
+    """Whether a labelled value looks like a secret and not like the next word of a sentence."""
+    spoken = re.match("secret|token", label, re.IGNORECASE) and label.endswith(":")
+    return not spoken or not re.fullmatch(r"[^\W\d_]?[^\W\d_A-Z]*[.,;:!?)]*", value)
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of every entity, in order; the kind of a first name tells its gender.
 
@@ -92,18 +124,21 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         start, end, value = match.start(part), match.end(part), match[part]
         if not any(c.isalpha() or c.isdigit() for c in value):
             continue
+        if group == "secret_" and not _is_secret(match["label"], value):
+            continue
         if group != "name_":
             found.append((start, end, group[:-1], value))
             continue
         titles = text[match.start() : start]
+        if not _is_name(titles.replace(".", "").split(), "." in titles, value.split()):
+            continue
         first, _, last = value.rpartition(" ")
         names.setdefault(last.lower(), "surname")
         if first:
             names[first.lower()] = _first_name_kind(titles.replace(".", "").split(), first, names.get(first.lower()))
             found.append((start, start + len(first), "name", first))
         found.append((end - len(last), end, "name", last))
-        if titles != "M ":  # also a size or a unit, which says little about other places
-            repeated.update({first, last} - {""})
+        repeated.update({first, last} - {""})
     if repeated:
         taken, k = found.copy(), 0
         words = "|".join(map(re.escape, sorted(repeated)))
@@ -133,6 +168,11 @@ def written_like(kind: str, new: str, value: str) -> str:
     return new.upper() if kind in NAME_KINDS and value.isupper() else new
 
 
+def script_of(name: str) -> str:
+    """The script of a name's first letter, such as latin, cyrillic, greek or cjk."""
+    return character_name(name[0], "").partition(" ")[0].lower()
+
+
 class Draws:
     """Numbers drawn with a key for one entity and attempt."""
 
@@ -154,9 +194,13 @@ class Draws:
                 c = "0123456789abcdef"[self.below(16)]
             elif c.isdigit():
                 c = str(self.below(10))
-            elif c.isalpha():
+            elif c.isascii() and c.isalpha():
                 letter = chr(97 + self.below(26))
                 c = letter.upper() if c.isupper() else letter
+            elif c.isalpha():
+                # Letters of one script and case stand together.
+                near = [n for n in map(chr, range(ord(c) & ~31, ord(c) | 31)) if category(n) == category(c)]
+                c = near[self.below(len(near))] if near else c
             out.append(c)
         return "".join(out)
 
@@ -164,19 +208,22 @@ class Draws:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity, given in its common form, of the same type.
 
-    Later attempts are longer, so that one is free however many entities share a form.
+    Later attempts at names, e-mail addresses and passwords are longer, so that one is free
+    however many entities share a form. Numbers keep their length.
     """
     draw = Draws(key, kind, value, attempt)
     more = attempt // LONGER_AFTER
     if kind == "email":
         name, _, domain = value.rpartition("@")
         return f"{draw.alike(name + more * 'x')}@{draw.alike(domain.partition('.')[0])}.example"
-    if kind not in NAME_KINDS:
+    if kind not in (*NAME_KINDS, *FIXED_LENGTH):
         value += more * ("0" if value[-1].isdigit() else "x")
     if kind == "access_key":
         return value[:4] + draw.alike(value[4:])
     if kind == "ip":
-        return ".".join(["10", *(str(draw.below(256)) for _ in range(3 + more))])
+        # Private addresses, then reserved ones.
+        network = 240 + draw.below(15) if attempt else 10
+        return ".".join(map(str, [network, *(draw.below(256) for _ in range(3))]))
     if kind == "phone":
         code = re.match(r"\+(?:[17]|\d\d)|", value)[0]
         return code + draw.alike(value[len(code) :])
@@ -186,13 +233,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         rest = sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits[:-1])))
         return new[:-1] + str(-rest % 10)
     if kind in NAME_KINDS:
-        script = "cyrillic" if re.search("[а-я]", value.lower()) else "latin"
-        starts, ends = SURNAMES[script]
-        if kind != "surname":
-            starts, more = FIRST_NAMES[script, kind[-1]], (attempt + 1) // 2
+        script = script_of(value)
+        if script not in SURNAMES:
+            return draw.alike(value + more * value[-1])
+        if kind == "surname":
+            starts, ends = SURNAMES[script]
+            name = starts[draw.below(len(starts))] + "".join(ends[draw.below(len(ends))] for _ in range(more + 1))
         else:
-            more += 1
-        name = starts[draw.below(len(starts))] + "".join(ends[draw.below(len(ends))] for _ in range(more))
+            # One first name, then double ones.
+            names = FIRST_NAMES[script, kind[-1]]
+            name = "-".join(names[draw.below(len(names))] for _ in range(1 + (attempt + 2) // 3))
         if kind == "surname" and value.endswith(("ва", "на", "ая")):
             name = name[:-2] + "ая" if name.endswith("ий") else name + "а" * name.endswith("в")
         return name

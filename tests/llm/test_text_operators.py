@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -305,3 +306,39 @@ def test_empty_tables(docs):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).where("score > 0.9").isEmpty()
     assert mixing.mix_documents(none, none.select("doc_id", F.lit("a").alias("domain"))).isEmpty()
+
+
+def test_ordinary_words_are_no_personal_data():
+    for text in ("Sr Software Engineer, Software team", "Size M Black", "Miss World 2020", "Dr Pepper: 2", "The secret: patience."):
+        assert not list(pii.find_entities(text)), text
+    # Made-up secrets and people.
+    for text, value in (("secret: x7Gh2kk", "x7Gh2kk"), ("password: opensesame", "opensesame"), ("M. Dupont", "Dupont"), ("Dr Laura Blum", "Laura")):
+        assert value in [v for *_, v in pii.find_entities(text)], text
+
+
+def test_unbroken_text_takes_linear_time():
+    start = time.perf_counter()
+    for text in ("a" * 1_000_000, "a1" * 500_000, "a." * 500_000, "0" * 1_000_000, "Mr. " * 250_000):
+        assert not list(pii.find_entities(text + "="))
+    assert time.perf_counter() - start < 10
+
+
+def test_many_surrogates_keep_their_form(spark):
+    # Made-up names, addresses and numbers.
+    rows = [("name_f", f"name{a}{b}{c}") for a in "abcdefghij" for b in "abcdefghij" for c in "abcdefghij"]
+    rows += [("ip", f"1.{k >> 16}.{k >> 8 & 255}.{k & 255}") for k in range(100_000)]
+    rows += [("email", f"user{k}@mail.test") for k in range(20_000)] + [("card", f"{4000000000000000 + k}") for k in range(20_000)]
+    drawn = pii.assign_surrogates(spark.createDataFrame(rows, "kind string, value string"), b"key").collect()
+    assert len({r.surrogate.lower() for r in drawn}) == len(rows)
+    forms = {"name_f": r"[A-Z][a-z]+(-[A-Z][a-z]+)*", "ip": r"(\d{1,3}\.){3}\d{1,3}", "email": r"[a-z]+\d+[a-z]*@[a-z]{4}\.example", "card": r"4\d{15}"}
+    for r in drawn:
+        assert re.fullmatch(forms[r.kind], r.surrogate), r
+        assert r.kind != "ip" or max(map(int, r.surrogate.split("."))) < 256
+    assert max(r.surrogate.count("-") for r in drawn if r.kind == "name_f") < 3
+
+
+def test_names_keep_their_script():
+    # Made-up people.
+    for name, script in (("Παπαδόπουλος", "greek"), ("王伟", "cjk"), ("Иванов", "cyrillic"), ("Smith", "latin")):
+        new = pii.surrogate(b"key", "surname", name.lower())
+        assert {pii.script_of(c) for c in new} == {script} and new != name.lower()
