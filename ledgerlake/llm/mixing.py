@@ -10,6 +10,8 @@ leave the executors. Everything is DataFrame expressions and Spark ML.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import read_table, stored
 
+log = logging.getLogger(__name__)
+
 #: About so many labelled documents of each domain are used for learning.
 SAMPLE_PER_DOMAIN = 1000
 WORD_FEATURES = 1 << 12
@@ -71,7 +75,7 @@ def fit_rates(posteriors: DataFrame, n_domains: int, targets: list[float] | None
     """`posteriors` with a nonnegative `rate` for which expected domain tokens meet `targets`.
 
     Targets that no rates can reach are met as nearly as squared differences,
-    weighted by the domains' present sizes, allow.
+    weighted by the domains' present sizes, allow; what is missed is logged.
     """
     share = [F.col("p")[k] for k in range(n_domains)]
 
@@ -91,6 +95,8 @@ def fit_rates(posteriors: DataFrame, n_domains: int, targets: list[float] | None
         if step % STORED_EVERY == 0:
             rated = stored(rated, "rates")
         totals = totals_of(rated)
+    else:
+        log.warning("tokens %s of the domains still miss the targets %s after %d steps", totals, targets, MAX_STEPS)
     return rated
 
 

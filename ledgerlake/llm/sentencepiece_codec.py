@@ -11,6 +11,7 @@ time grows with the length of a text even where it has no spaces.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -25,8 +26,9 @@ from ledgerlake.llm.tables import map_texts, piece_model_path, read_table
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
-#: Distinct words, and pairs of tokens, whose results a worker remembers.
+#: Distinct words of at most so many characters, and pairs of tokens, whose results a worker remembers.
 REMEMBERED_WORDS = 1 << 18
+REMEMBERED_LENGTH = 40
 REMEMBERED_PAIRS = 1 << 20
 
 #: In place of a token: no token ends here; nothing comes before.
@@ -34,6 +36,21 @@ NONE, WHOLE = -1, -2
 UNRANKED = float("inf")
 
 
+class Remembered(dict):
+    """Ids of words that were encoded before. Long words, which seldom return, are not kept."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes with the pieces of a merge-based SentencePiece model with byte fallback."""
 
@@ -68,7 +85,7 @@ class PieceCodec:
         self.parts = re.compile(
             f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in self.known else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
         )
-        self.encode_part = lru_cache(REMEMBERED_WORDS)(self._encode_part)
+        self.encoded = Remembered(self._encode_part)
         self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
 
     def encode(self, text: str | None) -> list[int]:
@@ -76,7 +93,7 @@ class PieceCodec:
         if not text:
             return [self.end_id]
         text = SPACE + text.replace(" ", SPACE)
-        ids = list(chain.from_iterable(map(self.encode_part, self.parts.findall(text))))
+        ids = list(chain.from_iterable(map(self.encoded.__getitem__, self.parts.findall(text))))
         ids.append(self.end_id)
         return ids
 
