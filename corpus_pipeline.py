@@ -42,9 +42,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small languages gain weight; none shrinks."""
-    mixed = mix_documents(docs, labelled_languages(docs, read_table(spark, folder, "labels")))
-    repeated = docs.join(mixed.select("doc_id", "copies"), "doc_id").where("copies > 0")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = mix_documents(docs, labelled_languages(docs, read_table(spark, folder, "labels"))).select("doc_id", "copies")
+    # A document travels as one value, so that its columns may have any names.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("document"))
+    repeated = whole.join(mixed.where("copies > 0"), "doc_id")
+    return repeated.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
