@@ -17,6 +17,7 @@ import os
 import sys
 import unicodedata
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from zlib import crc32
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.packing import packed, unpacked
-from ledgerlake.llm.tables import map_texts, read_table, stored
+from ledgerlake.llm.tables import read_table, stored
 from ledgerlake.llm.words import text_slices
 
 #: Name of the rank file inside the folder of public tokenizers.
@@ -94,7 +95,7 @@ def split_slices(docs: DataFrame, n_parts: int, id_col: str, text_col: str) -> D
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         numbered, counts = [], []
         for _, part in text_slices(batch.column(1)):
-            found = [split_text(text) for text in part.to_pylist()]
+            found = [split_text(text or "") for text in part.to_pylist()]
             numbered.append(pa.array(chain.from_iterable(found), pa.string()).dictionary_encode())
             counts += map(len, found)
         coded = pa.chunked_array(numbered).unify_dictionaries().combine_chunks()
@@ -121,7 +122,17 @@ def split_slices(docs: DataFrame, n_parts: int, id_col: str, text_col: str) -> D
         }
         return pa.RecordBatch.from_pylist([row], _ARROW_SLICES)
 
-    return map_texts(docs, [id_col, text_col], _SLICES, work, SLICE_BYTES)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            held += [batch] if batch is not None and batch.num_rows else []
+            if held and (batch is None or sum(b.nbytes for b in held) >= SLICE_BYTES):
+                together = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                for at, part in text_slices(together.column(1), SLICE_BYTES):
+                    yield work(together.slice(at, len(part)))
+                held = []
+
+    return docs.select(id_col, text_col).mapInArrow(run, _SLICES)
 
 
 def encode_words(path: str, part: pa.Table) -> pa.Table:
