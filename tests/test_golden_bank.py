@@ -120,3 +120,58 @@ def test_per_day_rates_and_unknown_accounts(spark, bank):
     orphans = {r.child_table: r for r in jobs.run_orphan_rows(spark, bank).collect()}
     assert (orphans["transactions"].orphan_rows, orphans["transactions"].orphan_keys) == (1, 1)
     assert (orphans["accounts"].orphan_rows, orphans["accounts"].null_refs) == (1, 0)
+
+
+@pytest.fixture(scope="module")
+def versioned_bank(spark, tmp_path_factory) -> str:
+    """Rows made up for the test: a loan and an account with two versions, a repeated customer, and NULL keys."""
+    folder = str(tmp_path_factory.mktemp("versioned"))
+    t1 = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    later = (t1, t1, False)
+    person = ("x@example.test", "555-0100", "1 Test Street")
+    write_replica(spark, folder, "customers", [
+        (1, "Ana", "Ruiz", *person, "Madrid", None, *REP), (1, "Ana", "Ruiz", *person, "Madrid", None, *REP),
+        (2, "Bo", "Lind", *person, "Madrid", None, *REP), (None, "No", "Key", *person, None, None, *REP),
+        (3, "Cy", "Moss", *person, "Soria", None, t1, t1, True),
+    ])
+    write_replica(spark, folder, "accounts", [
+        (10, 1, "Ahorro", -20.0, None, *REP), (10, 1, "Ahorro", 500.0, None, *later),
+        (None, 2, "Ahorro", 300.0, None, *REP), (12, None, "Ahorro", -9.0, None, *REP),
+    ])
+    write_replica(spark, folder, "transactions", [(1, 10, _ts("2024-01-02"), 100.0, None, *REP), (2, None, None, 7.0, None, *REP)])
+    write_replica(spark, folder, "loans", [
+        (1, 1, 200000.0, 12.0, "Active", None, *REP), (1, 1, 200000.0, 12.0, "Default", None, *later),
+        (2, None, 900000.0, 30.0, "Default", None, *REP),
+    ])
+    write_replica(spark, folder, "credit_cards", [(1, 1, "Gold", 1000, 950.0, *REP), (2, 2, "Gold", 0, 10.0, *REP)])
+    return folder
+
+
+def test_indicators_count_every_stored_version(spark, versioned_bank):
+    rows = jobs.run_customer_risk_indicators(spark, versioned_bank).collect()
+    ana = (1, 1, 400000.0, 2, 1, 1, 12.0, 12.0, 1, 1000, 950.0, 95.0, 1, 480.0, 1, 1, 200.0, 100.0, 0.0)
+    bo = (2, 0, 0.0, 0, 0, 0, None, None, 1, 0, 10.0, 0.0, 0, 300.0, 0, 0, 0.0, None, None)
+    nobody = (None, 0, 0.0, 0, 0, 0, None, None, 0, 0, 0.0, None, 0, 0.0, 0, 0, 0.0, None, None)
+    assert sorted(map(tuple, rows), key=str) == sorted([ana, ana, bo, nobody], key=str)
+
+
+def test_ratings_of_stored_and_current_rows(spark, versioned_bank):
+    deny, approve = "Deny New Credit - Default History", "Approve New Credit"
+    columns = ("customer_id", "risk_score", "risk_category", "has_overdrafts", "credit_recommendation")
+    stored = [tuple(r) for r in jobs.run_customer_risk_rating(spark, versioned_bank, NOW).select(*columns).collect()]
+    # 25 for the default, 15 for the used limit, 10 each for the full card, the rate and the balance, 5 for the overdraft.
+    ana = (1, 75, "High Risk", True, deny)
+    assert sorted(stored, key=str) == sorted([ana, ana, (2, 10, "Low Risk", False, approve), (None, 0, "Low Risk", False, approve)], key=str)
+    current = [tuple(r) for r in jobs.run_customer_risk_rating_current(spark, versioned_bank, NOW).select(*columns).collect()]
+    # The overdrawn version is no longer current, and an account without an id has no current state.
+    assert sorted(current) == [(1, 70, "High Risk", False, deny), (2, 0, "Low Risk", False, approve)]
+
+
+def test_risk_by_state_and_watch_list(spark, versioned_bank):
+    states = [tuple(r) for r in jobs.run_state_risk_summary(spark, versioned_bank, NOW).collect()]
+    assert states == [("Madrid", 2, 1, 0, 1, 42.5, 400000.0)]
+    top = [tuple(r) for r in jobs.run_top_risk_customers(spark, versioned_bank, NOW).collect()]
+    assert top == [
+        (1, 1, 75, "High Risk", 400000.0, "Deny New Credit - Default History"),
+        (2, 2, 10, "Low Risk", 0.0, "Approve New Credit"),
+    ]

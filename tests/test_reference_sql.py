@@ -29,8 +29,6 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "customer_risk_rating_current",
-        "state_risk_summary",
         "channel_interaction_summary",
         "dormant_accounts_current",
         "orphan_rows",
