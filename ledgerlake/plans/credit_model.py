@@ -84,9 +84,6 @@ def loan_features(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
     return j.select(
         "loan_id",
         "label",
-        "customer_id",
-        "loan_amount",
-        "status",
         _signed_log(z("loan_amount")).alias("loan_amount_log"),
         z("interest_rate").alias("interest_rate"),
         F.coalesce(F.datediff(as_of, F.col("start_date")).cast("double"), F.lit(0.0)).alias("loan_age_days"),
@@ -139,5 +136,5 @@ def loan_default_scores(current: dict[str, DataFrame], as_of: Column) -> DataFra
 
 def active_loan_scores(current: dict[str, DataFrame], as_of: Column) -> DataFrame:
     """Every active loan with its default probability, for a watch list."""
-    scored = score_loans(current, as_of).where(F.col("status") == LOAN_ACTIVE)
-    return scored.select("loan_id", "customer_id", "loan_amount", "default_probability")
+    active = current["loans"].where(F.col("status") == LOAN_ACTIVE).select("loan_id", "customer_id", "loan_amount")
+    return active.join(score_loans(current, as_of).select("loan_id", "default_probability"), "loan_id")
