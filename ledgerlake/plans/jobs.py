@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.clock import as_of_date, now_timestamp
 from ledgerlake.functions.rules import ACCOUNT_TYPES
 from ledgerlake.operators import cdc, outliers, profile, quality, sketches
-from ledgerlake.plans import credit_model, history, loads, marts, portfolio
+from ledgerlake.plans import credit_model, durations, history, loads, marts, payments, portfolio, upkeep
 from ledgerlake.plans.loads import create_lake_tables
 from ledgerlake.sources.lake import Lake, shared_root, unique_name
 from ledgerlake.sources.replicas import Source, read_replica, read_replicas, read_sources
-from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, CUSTOMERS, ENTITIES, TRANSACTIONS
+from ledgerlake.sources.schemas import ACCOUNTS, BY_NAME, CUSTOMERS, ENTITIES, LOANS, TRANSACTIONS
 from ledgerlake.streaming import replicas as streams
 
 REPORT_DATE = "2024-07-01"
@@ -240,6 +240,42 @@ def run_unusual_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return outliers.unusual_rows(current.dropna(), "account_id", "transaction_date", "amount")
 
 
+def run_average_account_balances(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per account and month: average balance by how long each balance stood, for interest and profitability."""
+    return durations.average_account_balances(read_replica(spark, raw_dir, ACCOUNTS))
+
+
+def run_loan_default_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Default rate of loans by age and the cumulative risk over a loan's life, for loss provisions."""
+    return durations.loan_default_curve(read_replica(spark, raw_dir, LOANS))
+
+
+# --- payments and contacts ----------------------------------------------------
+
+
+def run_pass_through_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per account, how much of the money received leaves again within two days, for money-laundering review."""
+    return payments.pass_through_accounts(current_entities(spark, raw_dir, ("transactions",), _FLOW_COLUMNS)["transactions"])
+
+
+def run_recurring_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly payments and incomes of every account, such as salaries and subscriptions, for cash-flow forecasts."""
+    return payments.recurring_payments(current_entities(spark, raw_dir, ("transactions",))["transactions"])
+
+
+def run_contact_last_transaction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every customer contact, the latest transaction before it, so that agents see what it may be about."""
+    columns = {"accounts": ["account_id", "customer_id"]}
+    names = ("customer_interactions", "accounts", "transactions")
+    return payments.contact_last_transaction(current_entities(spark, raw_dir, names, columns))
+
+
+def run_duplicate_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Groups of customer records that share an email or phone, so that one person's profiles can be merged."""
+    columns = {"customers": ["customer_id", "email", "phone_number"]}
+    return payments.duplicate_customers(current_entities(spark, raw_dir, ("customers",), columns)["customers"])
+
+
 # --- silver loads, gold refreshes and the lake refresh ----------------------
 #
 # These jobs write.  Loads, refreshes and merges go into `lake` where one is
@@ -356,6 +392,35 @@ def run_nightly_refresh(
     return loads.nightly_refresh(lake, read_sources(spark, sources), as_of, now).tables
 
 
+def run_customer_erasure(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Erase customers deleted at source, with all that was theirs, from silver and gold, as privacy law demands.
+
+    Without a lake the replicas are first loaded into a new one.
+    """
+    raws = read_replicas(spark, raw_dir)
+    if lake is None:
+        lake = Lake.fresh(spark, "erasure")
+        create_lake_tables(lake)
+        for e in ENTITIES:
+            loads.incremental_load(lake, raws[e.name], e)
+            loads.refresh_gold(lake, e)
+    return upkeep.erase_customers(lake, raws["customers"])
+
+
+def run_silver_repair(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Add the changes that loads skipped to all silver tables, and remove repeats and rows deleted at source.
+
+    Without a lake the silver tables are first built by daily loads, one per arrival day.
+    """
+    raws = read_replicas(spark, raw_dir)
+    if lake is None:
+        lake = Lake.fresh(spark, "repair")
+        for e in ENTITIES:
+            lake.create_table(e.silver_name, e.silver_schema)
+            lake.append(_daily(spark, raw_dir, e)[1], e.silver_name)
+    return upkeep.repair_silver(lake, raws)
+
+
 def run_seed_smoke_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Create the twelve lake tables and append ten raw rows to each."""
     lake = Lake.fresh(spark, "seeded")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.clock import as_of_date, instant, now_timestamp, utc_day
 from ledgerlake.functions.rules import ACCOUNT_TYPES
-from ledgerlake.operators import cdc
+from ledgerlake.operators import cdc, erasure
 from ledgerlake.operators.joins import join_keyed
 from ledgerlake.operators.quality import Check, run_checks
 from ledgerlake.plans import marts
@@ -48,6 +48,14 @@ ACCOUNT_CHECKS = [
     Check("not_null", "open_date"),
 ]
 
+#: Table of a lake that lists what was erased and must not be loaded again.
+ERASED = "erased_keys"
+
+
+def admitted(lake: Lake, raw: DataFrame, entity: Entity) -> DataFrame:
+    """A replica without the live rows that the lake has erased."""
+    return erasure.admitted(raw, entity, lake.read(ERASED)) if lake.has_table(ERASED) else raw
+
 
 def create_lake_tables(lake: Lake, entities=ENTITIES) -> None:
     """Create the silver and gold table of every entity, empty and typed."""
@@ -72,8 +80,9 @@ def incremental_load(lake: Lake, raw: DataFrame, entity: Entity, mode: str = "ap
     tombstone the new rows are appended; otherwise the kept and new rows are
     written as a new version of the table.  ``upsert`` mode also replaces the
     stored versions of every key that arrives again (see ``cdc.load_result``)
-    and always writes a new version.
+    and always writes a new version.  Rows of erased customers are left out.
     """
+    raw = admitted(lake, raw, entity)
     target = lake.read(entity.silver_name)
     stats = cdc.load_stats(target, raw, entity)
     if mode == "append" and stats.rows_deleted == 0:

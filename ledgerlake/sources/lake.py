@@ -119,6 +119,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._made: set[str] = set()  # version folders of this run, which alone it may delete
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
     @classmethod
@@ -132,7 +133,9 @@ class Lake:
         return f"`{self.database}`.`{table}`"
 
     def new_version_path(self, table: str) -> str:
-        return f"{self.root}/{table}/{unique_name('version')}"
+        path = f"{self.root}/{table}/{unique_name('version')}"
+        self._made.add(path)
+        return path
 
     def create_table(self, table: str, schema: T.StructType) -> None:
         """Drop the table if present and create it empty, typed and registered."""
@@ -203,6 +206,19 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").where("col_name = 'Location'")
         return rows.first().data_type
 
+    def snapshot(self, table: str) -> DataFrame:
+        """The rows of a table as they are now, whatever replaces them later."""
+        return self.spark.read.schema(self.schema(table)).parquet(self.location(table))
+
+    def drop_old_versions(self, table: str) -> list[str]:
+        """Delete the superseded versions that this run wrote; returns the folders of older ones, which stay."""
+        current = self.location(table).rstrip("/").rsplit("/", 1)[-1]
+        older = [f"{self.root}/{table}/{n}" for n in list_names(self.spark, f"{self.root}/{table}") if n != current]
+        for path in older:
+            if path in self._made:
+                remove_own_path(self.spark, path)
+        return [path for path in older if path not in self._made]
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Make a lazy result queryable by name for this session, without storing it."""
         df.createOrReplaceTempView(name)
