@@ -9,12 +9,12 @@ a backward pass gives the expected count of each piece.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ UNDECIDED = "und"
 #: About so many labelled documents of each language are used for learning.
 SAMPLE_PER_LANGUAGE = 1000
 ROUNDS = 3
-#: Letters scored together; a longer run of letters is scored in parts.
-MAX_LETTERS = 24
+#: Words of up to so many letters are scored many at a time and remembered.
+SHORT_WORD = 24
 REMEMBERED_WORDS = 1 << 19
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +49,7 @@ class LetterPieces:
         #: Which leading bits of a hash occur at all.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[hashes >> _SHIFT] = True
+        self.numbers = {p: i for i, p in enumerate(self.pieces)}
         #: Piece number of letters outside the vocabulary.
         self.other = len(self.pieces)
 
@@ -86,11 +87,15 @@ def letter_pieces(model_path: str) -> LetterPieces:
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Runs of letters in lower case, in parts of at most MAX_LETTERS."""
-    words = LETTERS.findall((text or "").lower())
-    if words and max(map(len, words)) > MAX_LETTERS:
-        words = [w[k : k + MAX_LETTERS] for w in words for k in range(0, len(w), MAX_LETTERS)]
-    return words
+    """Runs of letters in lower case."""
+    return LETTERS.findall((text or "").lower())
+
+
+def short_parts(words: list[str]) -> list[str]:
+    """Words with those over SHORT_WORD letters cut in parts."""
+    if not words or max(map(len, words)) <= SHORT_WORD:
+        return words
+    return [w[k : k + SHORT_WORD] for w in words for k in range(0, len(w), SHORT_WORD)]
 
 
 def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,6 +118,28 @@ def log_likelihoods(words: list[str], pieces: LetterPieces, probs: np.ndarray) -
     return out
 
 
+def log_likelihood(word: str, pieces: LetterPieces, probs: np.ndarray) -> np.ndarray:
+    """The same for one word of any length: sums are rescaled before they get too small to hold."""
+    marked, reach = _START + word, pieces.longest
+    forward = np.zeros((len(marked) + 1, probs.shape[1]))
+    forward[0] = 1
+    scale = np.zeros(probs.shape[1])
+    for end in range(1, len(marked) + 1):
+        starts, found = [end - 1], [pieces.numbers.get(marked[end - 1], pieces.other)]
+        for start in range(max(0, end - reach), end - 1):
+            piece = pieces.numbers.get(marked[start:end])
+            if piece is not None:
+                starts.append(start)
+                found.append(piece)
+        forward[end] = (forward[starts] * probs[found]).sum(axis=0)
+        if end % SHORT_WORD == 0:
+            recent = forward[max(0, end - reach) : end + 1]
+            most = recent.max(axis=0)
+            recent /= most
+            scale += np.log(most)
+    return np.log(forward[-1]) + scale
+
+
 def expected_counts(
     words: list[str], lang: np.ndarray, weight: np.ndarray, pieces: LetterPieces, probs: np.ndarray
 ) -> np.ndarray:
@@ -154,7 +181,8 @@ def learn_languages(
 ) -> tuple[list[str], np.ndarray]:
     """(languages, probability of each piece in each) from a bounded sample of labelled documents.
 
-    Rows with a NULL language or text teach nothing. Without any labelled text
+    Long runs of letters, as in scripts without spaces, are learned from in parts;
+    scoring takes them whole.  Rows with a NULL language or text teach nothing. Without any labelled text
     there are no languages, and every text stays undecided.
     """
     path = piece_model_path(model_path)
@@ -163,7 +191,7 @@ def learn_languages(
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if words := letter_words(text):
+                if words := short_parts(letter_words(text)):
                     yield pa.record_batch([pa.array([lang] * len(words)), pa.array(words)], ["lang", "word"])
 
     words = (
@@ -199,7 +227,7 @@ def learn_languages(
 
 
 class WordScores:
-    """Remembers each word's log probabilities, up to a number of words."""
+    """Log probabilities of words; remembers those of short words, up to a number of them."""
 
     def __init__(self, pieces: LetterPieces, probs: np.ndarray):
         self.pieces, self.probs = pieces, probs
@@ -210,11 +238,21 @@ class WordScores:
         """One row of log probabilities for each word."""
         if len(self.rows) > REMEMBERED_WORDS:
             self.rows, self.table = {}, self.table[:0]
-        new = list(set(words).difference(self.rows))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        long = np.flatnonzero(lengths > SHORT_WORD)
+        short = [w for w in words if len(w) <= SHORT_WORD] if len(long) else words
+        new = list(set(short).difference(self.rows))
         if new:
             self.table = np.concatenate([self.table, log_likelihoods(new, self.pieces, self.probs).astype(np.float32)])
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-        return self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
+        known = self.table[np.fromiter(map(self.rows.__getitem__, short), np.int64, len(short))]
+        if not len(long):
+            return known
+        out = np.empty((len(words), self.probs.shape[1]))
+        out[lengths <= SHORT_WORD] = known
+        for i in long:
+            out[i] = log_likelihood(words[i], self.pieces, self.probs)
+        return out
 
 
 def predict_languages(
