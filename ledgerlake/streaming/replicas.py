@@ -8,8 +8,8 @@ replay-safe: Spark replays a micro-batch after a failure, and applying the
 same batch twice must leave the same table.
 
 * ``merge_replica_stream`` keeps a current-state table (newest version per key,
-  tombstones remembered) in hash buckets; a batch rewrites only the buckets it
-  touches, through a staged copy that a replay can finish.
+  tombstones remembered) in parts; a batch adds a part of its own, and many
+  small parts are merged into one from time to time.
 * ``load_replica_stream`` runs the incremental silver load on each batch; every
   batch's result is a new version named by the batch id.
 * ``account_totals_stream`` and ``daily_flows_stream`` hold no state: each
@@ -30,8 +30,6 @@ from ledgerlake.functions.clock import instant, utc_day
 from ledgerlake.sources.lake import list_names, path_exists, read_text, remove_own_path, unique_name, write_text
 from ledgerlake.sources.schemas import DELETED, LOAD_UPDATED_AT, UPDATED_AT, Entity
 
-_BUCKET = "_bucket"
-
 
 def replica_source(raw_dir: str, entity: Entity) -> str:
     """Stream source path of a replica stored as ``rep_<entity>.parquet`` in ``raw_dir``.
@@ -57,18 +55,64 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Bucketed keyed table
+# Tables of parts
 # ---------------------------------------------------------------------------
 
 
-class BucketedTable:
-    """A keyed Parquet table partitioned by a hash bucket of its key.
+class PartsTable:
+    """A table kept as Parquet parts plus one manifest per applied micro-batch.
+
+    A manifest names the parts that make up the table and is written after they
+    are committed.  A replayed batch whose manifest exists is skipped, and one
+    whose manifest is missing is recomputed from the previous manifest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _manifests(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.root}/manifests") if n.endswith(".json")]
+
+    def _name(self, batch_id: int) -> str:
+        return f"batch={batch_id:012d}.json"
+
+    def _parts_of(self, names: list[str]) -> list[str]:
+        if not names:
+            return []
+        return json.loads(read_text(self.spark, f"{self.root}/manifests/{max(names)}"))["parts"]
+
+    def is_applied(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/manifests/{self._name(batch_id)}")
+
+    def parts_before(self, batch_id: int) -> list[str]:
+        return self._parts_of([n for n in self._manifests() if n < self._name(batch_id)])
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/parts/{p}" for p in parts])
+
+    def read(self) -> DataFrame:
+        return self.read_parts(self._parts_of(self._manifests()))
+
+    def _write_part(self, rows: DataFrame) -> str:
+        name = unique_name("part")
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/parts/{name}")
+        return name
+
+    def _write_manifest(self, batch_id: int, parts: list[str], **about) -> None:
+        doc = {"batch_id": batch_id, "parts": parts, **about}
+        write_text(self.spark, f"{self.root}/manifests/{self._name(batch_id)}", json.dumps(doc))
+
+
+class KeyedTable(PartsTable):
+    """A table with one row per key, which micro-batches change.
 
-    ``merge(batch, batch_id)`` combines the batch with the stored rows of the
-    buckets the batch touches and rewrites only those buckets.  The combined
-    rows are first staged under the batch id; if a failure interrupts the copy
-    into the table, replaying the batch finishes the copy from the complete
-    stage instead of recombining with a half-written table.
+    ``merge(batch, batch_id)`` adds the batch's rows as a part, one row per key
+    as ``combine`` leaves them.  Every ``fan_out`` batches their parts are merged
+    into one, every ``fan_out`` of those into a larger one, and so on.  So a row
+    is rewritten a few times however many batches follow, and reading combines
+    a few parts.  A merged part is written in ``buckets`` files by a hash of the key.
     """
 
     def __init__(
@@ -77,67 +121,53 @@ class BucketedTable:
         root: str,
         schema: T.StructType,
         key: list[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
         buckets: int = 64,
+        fan_out: int = 64,
     ):
-        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
-        self.combine, self.buckets = combine, buckets
-
-    @property
-    def data_dir(self) -> str:
-        return f"{self.root}/data"
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        super().__init__(spark, root, schema)
+        self.key, self.combine, self.buckets, self.fan_out = key, combine, buckets, fan_out
+        self._made: set[str] = set()  # parts of this run, which alone it may delete
+        if path_exists(spark, f"{self.root}/data"):
+            raise ValueError(f"{self.root} holds a table of an older layout; merge the stream into a new folder")
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.data_dir):
-            return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(list(self.schema.fields) + [T.StructField(_BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).option("basePath", self.data_dir).parquet(self.data_dir).drop(_BUCKET)
+        parts = self._parts_of(self._manifests())
+        rows = self.read_parts(parts)
+        return self.combine(rows) if len(parts) > 1 else rows
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        stage = f"{self.root}/_staging/batch={batch_id}"
-        staged_now = False
-        if not path_exists(self.spark, f"{stage}/_SUCCESS"):
-            staged_now = True
-            rows = batch.select(*self.schema.fieldNames()).withColumn(_BUCKET, self.bucket_of())
-            # At most ``buckets`` values: the buckets this batch touches.
-            touched = [r[0] for r in rows.select(_BUCKET).distinct().collect()]
-            if not touched:
-                return
-            stored = self._read_buckets(touched)
-            combined = self.combine(stored, rows.drop(_BUCKET)).select(*self.schema.fieldNames())
-            # One task per bucket, so each bucket holds one file per batch.
-            by_bucket = combined.withColumn(_BUCKET, self.bucket_of()).repartition(len(touched), _BUCKET)
-            by_bucket.write.mode("overwrite").partitionBy(_BUCKET).parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BUCKET)
-            .parquet(self.data_dir)
-        )
-        # A stage left by an interrupted earlier run is kept; only this run's own is removed.
-        if staged_now:
-            remove_own_path(self.spark, stage)
+    def _parts_to_merge(self, batch_id: int) -> int:
+        """How many of the latest parts a batch is merged with; batches are numbered from 0."""
+        count, batches = 0, batch_id + 1
+        while batches % self.fan_out == 0:
+            count, batches = count + self.fan_out - 1, batches // self.fan_out
+        return count
 
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        if not path_exists(self.spark, self.data_dir):
-            return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(list(self.schema.fields) + [T.StructField(_BUCKET, T.IntegerType())])
-        stored = self.spark.read.schema(full).option("basePath", self.data_dir).parquet(self.data_dir)
-        # A filter on the partition column prunes the scan to the touched buckets.
-        return stored.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self.is_applied(batch_id):
+            return
+        parts = self.parts_before(batch_id)
+        kept = max(len(parts) - self._parts_to_merge(batch_id), 0)
+        rows, merged = batch.select(*self.schema.fieldNames()), parts[kept:]
+        if merged:
+            rows = self.read_parts(merged).unionByName(rows).repartition(self.buckets, *self.key)
+        part = self._write_part(self.combine(rows))
+        self._made.add(part)
+        self._write_manifest(batch_id, parts[:kept] + [part])
+        # Parts of earlier runs are kept; only this run's own are removed.
+        for name in self._made.intersection(merged):
+            remove_own_path(self.spark, f"{self.root}/parts/{name}")
 
 
-def current_state_table(spark: SparkSession, root: str, entity: Entity, buckets: int = 64) -> BucketedTable:
-    """Bucketed table holding the newest version of every key, tombstones included."""
+def current_state_table(
+    spark: SparkSession, root: str, entity: Entity, buckets: int = 64, fan_out: int = 64
+) -> KeyedTable:
+    """Table holding the newest version of every key, tombstones included."""
 
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return cdc.newest_versions(stored.unionByName(incoming), entity)
+    def newest(rows: DataFrame) -> DataFrame:
+        return cdc.newest_versions(rows, entity)
 
-    return BucketedTable(spark, root, entity.state_schema, [entity.key], newest, buckets)
+    return KeyedTable(spark, root, entity.state_schema, [entity.key], newest, buckets, fan_out)
 
 
 def live_rows(state: DataFrame, entity: Entity) -> DataFrame:
@@ -174,49 +204,19 @@ def merge_replica_stream(
 # ---------------------------------------------------------------------------
 
 
-class BatchVersions:
-    """Silver table kept as Parquet parts plus one manifest per applied micro-batch.
+class BatchVersions(PartsTable):
+    """Silver table changed by micro-batches.
 
     A batch that deletes nothing adds a part with its appended rows; one that
-    deletes writes a new base part.  A manifest is written after its part is
-    committed; a replayed batch whose manifest exists is skipped, and one whose
-    manifest is missing is recomputed from the previous manifest.
+    deletes writes a new base part.
     """
 
     def __init__(self, spark: SparkSession, root: str, entity: Entity):
-        self.spark, self.root, self.entity = spark, root.rstrip("/"), entity
-
-    def _manifests(self) -> list[str]:
-        return [n for n in list_names(self.spark, f"{self.root}/manifests") if n.endswith(".json")]
-
-    def _name(self, batch_id: int) -> str:
-        return f"batch={batch_id:012d}.json"
-
-    def parts_before(self, batch_id: int) -> list[str]:
-        earlier = [n for n in self._manifests() if n < self._name(batch_id)]
-        if not earlier:
-            return []
-        return json.loads(read_text(self.spark, f"{self.root}/manifests/{max(earlier)}"))["parts"]
-
-    def read_parts(self, parts: list[str]) -> DataFrame:
-        schema = self.entity.silver_schema
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/parts/{p}" for p in parts])
-
-    def read(self) -> DataFrame:
-        names = self._manifests()
-        if not names:
-            return self.read_parts([])
-        return self.read_parts(json.loads(read_text(self.spark, f"{self.root}/manifests/{max(names)}"))["parts"])
-
-    def _write_part(self, rows: DataFrame) -> str:
-        name = unique_name("part")
-        rows.select(*self.entity.silver_schema.fieldNames()).write.parquet(f"{self.root}/parts/{name}")
-        return name
+        super().__init__(spark, root, entity.silver_schema)
+        self.entity = entity
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._name(batch_id) in self._manifests():
+        if self.is_applied(batch_id):
             return
         parts = self.parts_before(batch_id)
         target = self.read_parts(parts)
@@ -225,8 +225,7 @@ class BatchVersions:
             parts = [self._write_part(cdc.load_result(target, batch, self.entity, stats))]
         else:
             parts = parts + [self._write_part(cdc.rows_newer_than(batch, self.entity, instant(stats.mark)))]
-        doc = {"batch_id": batch_id, "parts": parts, "mark": stats.mark, "deleted": stats.rows_deleted}
-        write_text(self.spark, f"{self.root}/manifests/{self._name(batch_id)}", json.dumps(doc))
+        self._write_manifest(batch_id, parts, mark=stats.mark, deleted=stats.rows_deleted)
 
 
 def load_replica_stream(
