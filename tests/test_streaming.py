@@ -71,6 +71,29 @@ def test_replayed_batch_leaves_table_unchanged(spark, scratch_dir):
     assert _state(streams.live_rows(table.read(), ACCOUNTS)) == once == [(1, 100.0), (2, 200.0)]
 
 
+def test_merging_many_batches_rewrites_few_rows(spark, scratch_dir):
+    """27 batches of one new key each, and a late version of the first key in all of them."""
+    table = streams.current_state_table(spark, f"{scratch_dir}/t", ACCOUNTS, buckets=2, fan_out=3)
+    written = []
+    write_part = table._write_part
+
+    def counted(rows):
+        name = write_part(rows)
+        written.append(table.read_parts([name]).count())
+        return name
+
+    table._write_part = counted
+    batches = [[(0, i, i, -i, False), (i + 1, i, i, i, i == 5)] for i in range(26)]
+    for i, rows in enumerate(batches):
+        table.merge(_accounts(spark, rows), i)
+    wanted = [(0, 0.0)] + [(i + 1, float(i)) for i in range(26) if i != 5]
+    assert len(table.parts_before(26)) == 6 and _state(streams.live_rows(table.read(), ACCOUNTS)) == wanted
+    table.merge(_accounts(spark, [(27, 26, 26, 26, False)]), 26)
+    assert len(table.parts_before(27)) == 1 and _state(streams.live_rows(table.read(), ACCOUNTS)) == wanted + [(27, 26.0)]
+    # Rewriting the table with every batch would write about 400 rows.
+    assert sum(written) < 150
+
+
 def test_incremental_load_per_batch(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
