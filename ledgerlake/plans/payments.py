@@ -54,22 +54,26 @@ def recurring_payments(transactions: DataFrame) -> DataFrame:
         .groupBy(*series, "day")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("total"))
     )
-    gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*series).orderBy("day")))
+    whole = Window.partitionBy(*series)
+    gap = F.datediff("day", F.lag("day").over(whole.orderBy("day")))
+    # Totals over the sorted days need no table of all series in memory, as grouping again would.
     return (
         days.withColumn("gap", gap)
-        .groupBy(*series)
-        .agg(
-            F.sum("payments").alias("payments"),
-            (F.sum("total") / F.sum("payments")).alias("average_amount"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            F.max("payments").alias("most_a_day"),
-            F.min("gap").alias("shortest"),
-            F.max("gap").alias("longest"),
+        .select(
+            *series,
+            "day",
+            F.sum("payments").over(whole).alias("payments"),
+            (F.sum("total").over(whole) / F.sum("payments").over(whole)).alias("average_amount"),
+            F.min("day").over(whole).alias("first_date"),
+            F.max("day").over(whole).alias("last_date"),
+            F.max("payments").over(whole).alias("most_a_day"),
+            F.min("gap").over(whole).alias("shortest"),
+            F.max("gap").over(whole).alias("longest"),
         )
+        .where(F.col("day") == F.col("last_date"))
         .where((F.col("payments") >= LEAST_PAYMENTS) & (F.col("most_a_day") == 1))
         .where((F.col("shortest") >= MONTHLY_GAP[0]) & (F.col("longest") <= MONTHLY_GAP[1]))
-        .drop("most_a_day", "shortest", "longest")
+        .drop("day", "most_a_day", "shortest", "longest")
     )
 
 

@@ -94,6 +94,13 @@ def test_monthly_series(spark):
     assert [tuple(r) for r in found] == [(1, "GYM CITY", "debit", 3, -32.0, dt.date(2024, 1, 5), dt.date(2024, 2, 25))]
 
 
+def test_series_are_not_grouped_again_after_sorting(spark):
+    """A table of all series beside the sorted days took most of a task's memory."""
+    rows = spark.createDataFrame([], "account_id long, description string, transaction_date timestamp_ntz, amount double")
+    plan = payments.recurring_payments(rows)._jdf.queryExecution().analyzed().toString()
+    assert "Window" in plan and "Aggregate" not in plan[: plan.rindex("Window")]
+
+
 def test_contact_last_transaction(spark, folder):
     owner = {r.account_id: r.customer_id for r in current(spark, folder, "accounts")}
     own = defaultdict(list)
