@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.packing import packed, unpacked
+from ledgerlake.llm.packing import packed, packed_ranks, unpacked, unpacked_ranks
 from ledgerlake.llm.tables import read_table, stored
 from ledgerlake.llm.words import text_slices
 
@@ -114,7 +114,7 @@ def split_slices(docs: DataFrame, n_parts: int, id_col: str, text_col: str) -> D
             "docs": batch.column(0).to_pylist(),
             "ends": np.cumsum(counts).tolist(),
             "word_parts": packed(parts),
-            "positions": packed(rank[positions]),
+            "positions": packed_ranks(rank[positions]),
             "words": [
                 {"part": part, "lengths": packed(np.array(list(map(len, own)), np.int32)), "letters": zstandard.compress(b"".join(own))}
                 for part, own in sent.items()
@@ -165,7 +165,7 @@ def assemble(slices: pa.Table, words: pa.Table) -> pa.Table:
     start, length = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
     length[order] = sent
     start[order] = np.cumsum(sent) - sent
-    positions = unpacked([row["positions"]])
+    positions = unpacked_ranks(row["positions"])
     lengths = length[positions]
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     every = ids[np.repeat(start[positions] - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]

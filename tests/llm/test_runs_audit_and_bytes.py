@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlake.llm import byte_bpe_codec, filter_audit, periodic_runs
+from ledgerlake.llm.packing import packed, packed_ranks, unpacked_ranks
 from tests.llm.test_text_operators import TEXTS, docs, plain_words
 
 
@@ -145,3 +146,13 @@ def test_tables_without_rows(docs):
     assert periodic_runs.summarize_runs(none).count() == 0
     assert byte_bpe_codec.decode_ids(byte_bpe_codec.encode_corpus(none)).count() == 0
     assert filter_audit.audit_orders(filter_audit.failure_cells(none, labels), "ABCDE").count() == 0
+
+
+def test_word_positions_take_little_room():
+    """Made-up word numbers, few of them common: packed by need they are smaller than at full width."""
+    ranks = (np.random.default_rng(1).zipf(1.3, 300_000) % 200_000).astype(np.int32)
+    assert np.array_equal(unpacked_ranks(packed_ranks(ranks)), ranks)
+    assert len(packed_ranks(ranks)) < 0.97 * len(packed(ranks))
+    edges = np.array([0, *(n + d for n in (1 << 7, 1 << 14, 1 << 21, 1 << 28) for d in (-1, 0, 1)), 2**31 - 1], np.int32)
+    for some in (edges, edges[:1], edges[:0]):
+        assert np.array_equal(unpacked_ranks(packed_ranks(some)), some)
